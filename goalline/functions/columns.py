@@ -73,11 +73,17 @@ def ratio_or_zero(num, den) -> Column:
 
 
 def poisson_pmf_array(lam, max_goals: int = 10) -> Column:
-    """``[P(X = 0), ..., P(X = max_goals)]`` for X ~ Poisson(lam)."""
+    """``[P(X = 0), ..., P(X = max_goals)]`` for X ~ Poisson(lam), in log space.
+
+    exp(k ln(lam) - lam - ln(k!)) stays finite for very large rates, where the
+    direct product exp(-lam) * lam^k would be 0 * infinity.
+    """
     lam = col(lam)
     return F.transform(
         F.sequence(F.lit(0), F.lit(max_goals)),
-        lambda k: F.exp(-lam) * F.pow(lam, k) / F.factorial(k).cast("double"),
+        lambda k: F.when(k == 0, F.exp(-lam)).otherwise(
+            F.exp(k * F.log(lam) - lam - F.log(F.factorial(k).cast("double")))
+        ),
     )
 
 
@@ -92,11 +98,7 @@ def over_probability(lam_home, lam_away, line: float = 2.5, max_goals: int | Non
     if max_goals is None:
         lam = lh + la
         k_max = int(line)  # P(total <= floor(line))
-        under = F.aggregate(
-            F.sequence(F.lit(0), F.lit(k_max)),
-            F.lit(0.0),
-            lambda acc, k: acc + F.exp(-lam) * F.pow(lam, k) / F.factorial(k).cast("double"),
-        )
+        under = F.aggregate(poisson_pmf_array(lam, k_max), F.lit(0.0), lambda acc, x: acc + x)
         return F.lit(1.0) - under
     ph = poisson_pmf_array(lh, max_goals)
     pa = poisson_pmf_array(la, max_goals)

@@ -9,11 +9,18 @@ regularised incomplete beta function by its continued fraction.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+
+# The UDFs below are shipped with their helpers by value, so executors need no
+# copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _binom_quantile(n: int, p: float, q: float) -> float:
@@ -38,7 +45,7 @@ def _binom_quantile(n: int, p: float, q: float) -> float:
     return float(lo + min(idx, len(k) - 1))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def binomial_quantile(n: pd.Series, p: pd.Series, q: pd.Series) -> pd.Series:
     return pd.Series([_binom_quantile(a, b, c) for a, b, c in zip(n, p, q)])
 
@@ -93,7 +100,7 @@ def t_two_sided(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([t_two_sided(a, b) for a, b in zip(t, df)])
 
@@ -102,7 +109,7 @@ def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_p_value(z: pd.Series) -> pd.Series:
     return pd.Series([normal_two_sided(a) if a is not None and not math.isnan(a) else float("nan") for a in z])
 
