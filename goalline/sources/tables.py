@@ -58,6 +58,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for one table.
+
+    A landing folder of files is watched as it is; a table stored as a single
+    file is matched by a glob (a file stream needs a directory or a pattern).
+    """
+    import os
+
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        head, tail = os.path.split(path)
+        return f"{head}/[{tail[0]}]{tail[1:]}"
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table by name with its declared schema."""
     reader = spark.read
