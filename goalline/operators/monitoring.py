@@ -192,10 +192,10 @@ def top_picks(scored: DataFrame, as_of: str, k: int = 5) -> DataFrame:
     return ranked.select("model_id", "pick_rank", "prediction_id", "fixture_id", "match_date", "confidence", band.alias("band"))
 
 
-def weekly_bets(settled_recs: DataFrame) -> DataFrame:
+def weekly_bets(settled_recs: DataFrame, keys=("model_id", "gameweek")) -> DataFrame:
     """Per (model, gameweek): fixtures, over bets, hits, accuracy, unit return, confidence, gap."""
     bet = F.coalesce(F.col("recommendation").startswith("BET: Over"), F.lit(False))
-    agg = settled_recs.groupBy("model_id", "gameweek").agg(
+    agg = settled_recs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fixtures"),
         F.count_if(bet).alias("bets"),
         F.count_if(bet & (F.col("y") == 1)).alias("correct"),
@@ -204,8 +204,7 @@ def weekly_bets(settled_recs: DataFrame) -> DataFrame:
         F.avg(F.when(bet, F.col("y").cast("double"))).alias("__y"),
     )
     return agg.select(
-        "model_id",
-        "gameweek",
+        *keys,
         F.col("fixtures").cast("bigint"),
         F.col("bets").cast("bigint"),
         F.col("correct").cast("bigint"),

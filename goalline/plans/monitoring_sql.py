@@ -437,3 +437,35 @@ SELECT prediction_id, prob_raw,
   END AS calibrated
 FROM x
 """
+
+TUNED_CUTOFFS_SQL = f"""
+WITH s AS ({SETTLED_FULL_SQL}),
+g AS (
+  SELECT CASE WHEN i = 99 THEN CAST(0.8 AS DOUBLE)
+              ELSE CAST(i AS DOUBLE) * ((CAST(0.8 AS DOUBLE) - CAST(0.3 AS DOUBLE)) / 99.0) + CAST(0.3 AS DOUBLE) END AS cutoff
+  FROM range(100) t(i)
+),
+c AS (
+  SELECT s.model_id, g.cutoff, count(*) AS n,
+    count(*) FILTER (WHERE p < g.cutoff AND y = 0) AS tn, count(*) FILTER (WHERE p >= g.cutoff AND y = 0) AS fp,
+    count(*) FILTER (WHERE p < g.cutoff AND y = 1) AS fn, count(*) FILTER (WHERE p >= g.cutoff AND y = 1) AS tp
+  FROM s, g GROUP BY s.model_id, g.cutoff
+),
+m AS (
+  SELECT model_id, cutoff, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS sensitivity,
+         CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS specificity, (tp + fp) / n AS over_rate
+  FROM c
+),
+b AS (SELECT *, (sensitivity + specificity) / 2 AS balanced_accuracy FROM m),
+ok AS (
+  SELECT * FROM b WHERE sensitivity >= 0.55 AND specificity >= 0.60
+  QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY abs(over_rate - 0.5), cutoff) = 1
+),
+best AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY balanced_accuracy DESC, cutoff) = 1),
+r AS ({REGISTRY_SQL})
+SELECT best.model_id,
+  coalesce(ok.cutoff, best.cutoff) AS cutoff, coalesce(ok.sensitivity, best.sensitivity) AS sensitivity,
+  coalesce(ok.specificity, best.specificity) AS specificity, coalesce(ok.balanced_accuracy, best.balanced_accuracy) AS balanced_accuracy,
+  coalesce(ok.over_rate, best.over_rate) AS over_rate, ok.model_id IS NOT NULL AS met_targets, coalesce(r.line, 2.5) AS line
+FROM best LEFT JOIN ok USING (model_id) LEFT JOIN r USING (model_id)
+"""
