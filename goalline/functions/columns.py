@@ -1,11 +1,13 @@
 """Column expressions shared by the operators.
 
 Everything here is a built-in Spark expression, so it stays inside whole-stage
-code generation (the Poisson sums use SQL higher-order functions).
+code generation.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,48 +74,60 @@ def ratio_or_zero(num, den) -> Column:
     return F.coalesce(ratio(num, den), F.lit(0.0))
 
 
-def poisson_pmf_array(lam, max_goals: int = 10) -> Column:
-    """``[P(X = 0), ..., P(X = max_goals)]`` for X ~ Poisson(lam), in log space.
+def poisson_pmf_terms(lam, max_goals: int = 10) -> list[Column]:
+    """``P(X = k)`` for k = 0..max_goals, X ~ Poisson(lam), as plain column expressions.
 
-    exp(k ln(lam) - lam - ln(k!)) stays finite for very large rates, where the
-    direct product exp(-lam) * lam^k would be 0 * infinity.
+    Computed in log space, exp(k ln(lam) - lam - ln(k!)), which stays finite
+    for very large rates where exp(-lam) * lam^k would be 0 * infinity.  Plain
+    arithmetic keeps the whole sum inside whole-stage code generation.
     """
     lam = col(lam)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(max_goals)),
-        lambda k: F.when(k == 0, F.exp(-lam)).otherwise(
-            F.exp(k * F.log(lam) - lam - F.log(F.factorial(k).cast("double")))
-        ),
-    )
+    out = [F.exp(-lam)]
+    log_fact = 0.0
+    for k in range(1, max_goals + 1):
+        log_fact += math.log(k)
+        out.append(F.exp(F.lit(float(k)) * F.log(lam) - lam - F.lit(log_fact)))
+    return out
+
+
+def poisson_pmf_array(lam, max_goals: int = 10) -> Column:
+    """``[P(X = 0), ..., P(X = max_goals)]`` as an array column."""
+    return F.array(*poisson_pmf_terms(lam, max_goals))
 
 
 def over_probability(lam_home, lam_away, line: float = 2.5, max_goals: int | None = 10) -> Column:
     """P(home + away > line) for independent Poisson goal counts.
 
     With ``max_goals`` the sum runs over the 0..max_goals grid of each side, so
-    mass beyond the grid counts as under; ``None`` uses the closed form of the
-    Poisson sum (total ~ Poisson(lam_home + lam_away)).
+    mass beyond the grid counts as under: with T = the grid mass of a side,
+    P = T_home T_away - sum over i <= line of P(home = i) P(away <= line - i).
+    ``None`` uses the closed form of the Poisson sum (total ~ Poisson(lam_home
+    + lam_away)).
     """
     lh, la = col(lam_home), col(lam_away)
+    k_max = int(math.floor(line))
     if max_goals is None:
-        lam = lh + la
-        k_max = int(line)  # P(total <= floor(line))
-        under = F.aggregate(poisson_pmf_array(lam, k_max), F.lit(0.0), lambda acc, x: acc + x)
+        under = F.lit(0.0)
+        for t in poisson_pmf_terms(lh + la, k_max):
+            under = under + t
         return F.lit(1.0) - under
-    ph = poisson_pmf_array(lh, max_goals)
-    pa = poisson_pmf_array(la, max_goals)
-    grid = F.sequence(F.lit(0), F.lit(max_goals))
-    return F.aggregate(
-        grid,
-        F.lit(0.0),
-        lambda acc, i: acc
-        + F.element_at(ph, i + 1)
-        * F.aggregate(
-            grid,
-            F.lit(0.0),
-            lambda acc2, j: acc2 + F.when((i + j).cast("double") > F.lit(float(line)), F.element_at(pa, j + 1)).otherwise(F.lit(0.0)),
-        ),
-    )
+    ph = poisson_pmf_terms(lh, max_goals)
+    pa = poisson_pmf_terms(la, max_goals)
+    total_h, total_a = F.lit(0.0), F.lit(0.0)
+    for t in ph:
+        total_h = total_h + t
+    for t in pa:
+        total_a = total_a + t
+    cdf_a = []
+    acc = F.lit(0.0)
+    for t in pa[: k_max + 1]:
+        acc = acc + t
+        cdf_a.append(acc)
+    under_grid = F.lit(0.0)
+    for i in range(0, min(k_max, max_goals) + 1):
+        j_max = min(k_max - i, max_goals)
+        under_grid = under_grid + ph[i] * cdf_a[j_max]
+    return total_h * total_a - under_grid
 
 
 def clip01(c) -> Column:

@@ -60,21 +60,38 @@ def running_sums(
     return out.drop("__bucket", *[f"__o_{v}" for v in value_cols], *[f"__r_{v}" for v in value_cols])
 
 
-def ordered_positions(df: DataFrame, group_cols, day_col: str, order_cols) -> DataFrame:
+def ordered_positions(df: DataFrame, group_cols, day_col: str, order_cols, partitions: int | None = None) -> DataFrame:
     """0-based ``position`` of each row in ``(day_col, *order_cols)`` order within its group.
 
-    Counts per (group, day) get running offsets (a table bounded by the number
-    of days); rows are numbered inside each (group, day), which is small.
-    ``order_cols`` must make the order unique.
+    The rows are range-partitioned on the whole order key (so even one day
+    holding a third of the data is split over many tasks), sorted inside each
+    partition and checkpointed: the checkpoint fixes the sampled ranges and the
+    row ids, so counts and rows always agree.  A row's position is the number
+    of rows in earlier partitions (a running sum over a table with one row per
+    partition) plus its index in its partition, minus the first position of
+    its group.  ``order_cols`` must make the order unique within a group.
     """
+    from goalline.session import checkpoint_root
+
     group_cols = list(group_cols)
-    per_day = df.groupBy(*group_cols, day_col).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*group_cols).orderBy(day_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select(*group_cols, day_col, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
-    inner = Window.partitionBy(*group_cols, day_col).orderBy(*order_cols)
-    numbered = df.withColumn("__rn", F.row_number().over(inner))
-    out = numbered.join(small_side(per_day), [*group_cols, day_col], "left")
-    return out.withColumn("position", (F.col("__off") + F.col("__rn") - 1).cast("bigint")).drop("__off", "__rn")
+    keys = [*group_cols, day_col, *order_cols]
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = ranged.withColumns({"__pid": F.spark_partition_id(), "__id": F.monotonically_increasing_id()}).checkpoint()
+    per_part = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.select("__pid", "__first", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    out = ranged.join(F.broadcast(per_part), "__pid")
+    out = out.withColumn("__g", F.col("__off") + F.col("__id") - F.col("__first"))
+    if group_cols:
+        starts = out.groupBy(*group_cols).agg(F.min("__g").alias("__start"))
+        out = out.join(small_side(starts), group_cols).withColumn("position", (F.col("__g") - F.col("__start")).cast("bigint"))
+        out = out.drop("__start")
+    else:
+        out = out.withColumn("position", F.col("__g").cast("bigint"))
+    return out.drop("__pid", "__id", "__first", "__off", "__g")
 
 
 def group_sizes(df: DataFrame, group_cols) -> DataFrame:

@@ -82,25 +82,31 @@ def alias_map(aliases: DataFrame) -> DataFrame:
     return (
         aliases.where(F.col("alias").isNotNull() & F.col("canonical").isNotNull())
         .groupBy("alias")
-        .agg(F.min("canonical").alias("canonical"), F.count_distinct("canonical").alias("n"))
-        .where(F.col("n") == 1)
+        .agg(F.min("canonical").alias("canonical"), F.max("canonical").alias("__other"))
+        .where(F.col("canonical") == F.col("__other"))
         .select("alias", "canonical")
     )
 
 
 def standardize_teams(df: DataFrame, aliases: DataFrame, columns=("home_team", "away_team")) -> DataFrame:
-    """Replace exact alias spellings with canonical names; ``replaced`` counts changed sides."""
+    """Replace exact alias spellings with canonical names; ``replaced`` counts changed sides.
+
+    One alias map serves every column (the same broadcast is reused).
+    """
     amap = small_side(alias_map(aliases))
     out = df
     changed = []
     for i, c in enumerate(columns):
-        a = amap.select(F.col("alias").alias(f"__a{i}"), F.col("canonical").alias(f"__c{i}"))
-        out = out.join(a, out[c] == a[f"__a{i}"], "left")
-        new = F.coalesce(F.col(f"__c{i}"), F.col(c))
-        changed.append(F.when(F.col(f"__c{i}").isNotNull() & (F.col(f"__c{i}") != F.col(c)), 1).otherwise(0))
-        out = out.withColumn(f"__n{i}", changed[-1]).withColumn(c, new).drop(f"__a{i}", f"__c{i}")
-    total = sum((F.col(f"__n{i}") for i in range(len(columns))), F.lit(0))
-    return out.withColumn("replaced", total.cast("int")).drop(*[f"__n{i}" for i in range(len(columns))])
+        m = amap.alias(f"m{i}")
+        out = out.join(m, out[c] == F.col(f"m{i}.alias"), "left")
+        canon = F.col(f"m{i}.canonical")
+        flag = F.when(canon.isNotNull() & (canon != F.col(c)), 1).otherwise(0)
+        out = out.withColumn(f"__n{i}", flag).withColumn(c, F.coalesce(canon, F.col(c))).drop(F.col(f"m{i}.alias")).drop(
+            F.col(f"m{i}.canonical")
+        )
+        changed.append(f"__n{i}")
+    total = sum((F.col(n) for n in changed), F.lit(0))
+    return out.withColumn("replaced", total.cast("int")).drop(*changed)
 
 
 def over_under_targets(df: DataFrame, lines=GOAL_LINES, total_col: str = "total_goals", only_missing: bool = False) -> DataFrame:

@@ -469,3 +469,31 @@ SELECT best.model_id,
   coalesce(ok.over_rate, best.over_rate) AS over_rate, ok.model_id IS NOT NULL AS met_targets, coalesce(r.line, 2.5) AS line
 FROM best LEFT JOIN ok USING (model_id) LEFT JOIN r USING (model_id)
 """
+
+FOLD_SUMMARY_SQL = f"""
+WITH s AS ({SETTLED_FULL_SQL}),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY date, league, fixture_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY model_id) AS n
+  FROM s
+),
+f AS (
+  SELECT *, n // 6 AS t FROM p
+),
+g AS (
+  SELECT *, CASE WHEN t > 0 AND pos >= n - 5 * t THEN (pos - (n - 5 * t)) // t + 1 END AS fold FROM f
+),
+m AS (
+  SELECT model_id, fold, avg(CAST(CAST(p >= 0.5 AS INTEGER) = y AS DOUBLE)) AS accuracy, avg((p - y) * (p - y)) AS brier,
+    avg(-(y * ln(least(greatest(p, 1e-15), 1 - 1e-15)) + (1 - y) * ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)))) AS log_loss
+  FROM g WHERE fold IS NOT NULL GROUP BY model_id, fold
+),
+l AS (
+  SELECT model_id, 'accuracy' AS metric, accuracy AS value FROM m
+  UNION ALL SELECT model_id, 'brier', brier FROM m
+  UNION ALL SELECT model_id, 'log_loss', log_loss FROM m
+)
+SELECT model_id, metric, avg(value) AS mean, stddev_pop(value) AS std_pop, stddev_samp(value) AS std_sample,
+       min(value) AS min, max(value) AS max
+FROM l GROUP BY model_id, metric
+"""
