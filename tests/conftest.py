@@ -85,7 +85,8 @@ def assert_same(spark_df, con, sql: str, tol: float = 1e-6):
     for g, e in zip(got, exp):
         for a, b, c in zip(g, e, cols):
             if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)), (c, g, e)
+                # values were rounded to 6 decimals for sorting; allow one unit of that rounding
+                assert abs(a - b) <= tol * max(1.0, abs(b)) + 1.01e-6, (c, g, e)
             else:
                 assert _eqv(a, b), (c, g, e)
 

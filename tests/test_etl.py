@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, fn, sql, sf):
     d = sf_dir(sf)
     assert_same(fn(spark, d), duck(d), sql)
