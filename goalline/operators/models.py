@@ -185,9 +185,20 @@ def fit_poisson(
 ):
     """One log-link Poisson GLM on already-standardised columns ``features``."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="__x", handleInvalid="keep")
-    data = assembler.transform(df.where(F.col(target).isNotNull() & (F.col(target) >= 0))).withColumn(
-        "__y", F.col(target).cast("double")
-    )
+    data = assembler.transform(df.where(F.col(target).isNotNull() & (F.col(target) >= 0)))
+    return fit_poisson_vector(data, target, reg_param, weight_col, max_iter, tol)
+
+
+def fit_poisson_vector(
+    data: DataFrame,
+    target: str,
+    reg_param: float = 0.0,
+    weight_col: str | None = None,
+    max_iter: int = 200,
+    tol: float = 1e-8,
+):
+    """Poisson GLM on an assembled ``__x`` vector column (IRLS, one aggregate per iteration)."""
+    data = data.withColumn("__y", F.col(target).cast("double"))
     glr = GeneralizedLinearRegression(
         family="poisson", link="log", featuresCol="__x", labelCol="__y", maxIter=max_iter, tol=tol, regParam=reg_param
     )
@@ -200,6 +211,31 @@ def fit_poisson(
         return glr.setRegParam(max(reg_param, 1e-6)).fit(data)
 
 
+def independent_features(df: DataFrame, features, tol: float = 1e-9) -> list[str]:
+    """Drop features that are exact linear combinations of the intercept and earlier kept ones.
+
+    One distributed aggregate builds the Gram matrix of [1, x]; the greedy
+    residual test runs on that small matrix.
+    """
+    import numpy as np
+
+    xs = [F.lit(1.0)] + [finite_or(F.col(f"`{f}`"), 0.0) for f in features]
+    k = len(xs)
+    row = df.agg(*[F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]).first()
+    g = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
+    kept = [0]
+    for i in range(1, k):
+        gkk = g[np.ix_(kept, kept)]
+        gik = g[i, kept]
+        resid = g[i, i] - gik @ np.linalg.pinv(gkk, rcond=1e-13, hermitian=True) @ gik
+        if g[i, i] > 0 and resid / g[i, i] > tol:
+            kept.append(i)
+    return [features[i - 1] for i in kept[1:]]
+
+
 def coefficient_rows(models: dict, features) -> list[tuple]:
     rows = []
     for side, m in models.items():
@@ -210,16 +246,25 @@ def coefficient_rows(models: dict, features) -> list[tuple]:
 
 
 def fit_two_sides(df: DataFrame, features, reg_param: float = 0.0, weight_col: str | None = None) -> tuple[dict, dict]:
-    """Standardise ``features`` and fit home and away goal models on the same rows."""
+    """Standardise ``features`` and fit home and away goal models on the same rows.
+
+    Only the assembled feature vector, the two targets and the weight are
+    cached, once, for both fits; every IRLS iteration reads that compact copy.
+    """
+    from pyspark import StorageLevel
+
     keep = df.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
     keep = keep.where((F.col("home_goals") >= 0) & (F.col("away_goals") >= 0))
+    extra = [weight_col] if weight_col else []
+    keep = keep.select(*[F.col(f"`{f}`") for f in features], "home_goals", "away_goals", *extra)
     z, scales = standardize(keep, features)
     zcols = [f + "__z" for f in features]
-    z = z.cache()
+    assembled = VectorAssembler(inputCols=zcols, outputCol="__x", handleInvalid="keep").transform(z)
+    assembled = assembled.select("__x", "home_goals", "away_goals", *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {s: fit_poisson(z, zcols, f"{s}_goals", reg_param, weight_col) for s in SIDES}
+        models = {s: fit_poisson_vector(assembled, f"{s}_goals", reg_param, weight_col) for s in SIDES}
     finally:
-        z.unpersist()
+        assembled.unpersist()
     return models, scales
 
 

@@ -37,6 +37,14 @@ def _v1(spark, data_dir):
     return v1_table(spark, data_dir)
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a feature table once before several fits read it (a reliable checkpoint)."""
+    from goalline.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
 def plain_model(spark: SparkSession, data_dir: str) -> md.PublishedModel:
     return md.PublishedModel.load(Tables(spark, data_dir).model_registry, PLAIN_MODEL)
 
@@ -206,14 +214,18 @@ def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: in
     Folds are stratified by class through a hash of the match key; weights are
     the balanced class weights.
     """
-    v2 = v2_table(spark, data_dir)
+    v2 = _materialized(spark, v2_table(spark, data_dir))
     feats = _balanced_features(v2)
     w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
     data = v2.join(F.broadcast(w), "over_2_5")
     data = data.withColumn("__fold", F.pmod(F.xxhash64("league", "fixture_id", "over_2_5"), F.lit(folds_n)))
+    data = data.select(*feats, "home_goals", "away_goals", "__w", "__fold")
     z, _ = md.standardize(data, feats)
     zc = [f + "__z" for f in feats]
-    z = z.cache()
+    from pyspark import StorageLevel
+
+    z = VectorAssembler(inputCols=zc, outputCol="__x", handleInvalid="keep").transform(z)
+    z = z.select("__x", "home_goals", "away_goals", "__w", "__fold").persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for alpha in grid:
@@ -222,8 +234,8 @@ def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: in
                 train, test = z.where(F.col("__fold") != k), z.where(F.col("__fold") == k)
                 total = 0.0
                 for s in md.SIDES:
-                    m = md.fit_poisson(train, zc, f"{s}_goals", reg_param=alpha, weight_col="__w")
-                    pred = m.transform(VectorAssembler(inputCols=zc, outputCol="__x", handleInvalid="keep").transform(test))
+                    m = md.fit_poisson_vector(train, f"{s}_goals", reg_param=alpha, weight_col="__w")
+                    pred = m.transform(test)
                     ll = pred.agg(F.avg(md.poisson_loglik_term(F.col(f"{s}_goals"), F.col("prediction"), F.col("__w")))).first()[0]
                     total += ll or 0.0
                 scores.append(total / 2.0)
@@ -261,7 +273,7 @@ def balanced_fit(spark: SparkSession, data_dir: str, alpha: float = 1e-4) -> Dat
     Returns the coefficient table with the model's alpha, cutoff and
     calibration knots on every row.
     """
-    v2 = v2_table(spark, data_dir)
+    v2 = _materialized(spark, v2_table(spark, data_dir))
     feats = _balanced_features(v2)
     w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
     data = v2.join(F.broadcast(w), "over_2_5")
@@ -317,15 +329,17 @@ def boosted(spark: SparkSession, data_dir: str, trees: int = 40) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain Poisson fit on V1 and on V2 features over common dates, 80/20 in time."""
-    v1, v2 = _v1(spark, data_dir), v2_table(spark, data_dir)
+    v1, v2 = _materialized(spark, _v1(spark, data_dir)), _materialized(spark, v2_table(spark, data_dir))
     common = v1.select("date").intersect(v2.select("date"))
     rows = []
     sets = {"v1": (v1, V1_FEATURES), "v2": (v2, V2_FEATURES)}
     names = {k: set(f) for k, (_, f) in sets.items()}
     for name, (df, feats) in sets.items():
         d = sel.temporal_split(df.join(F.broadcast(common), "date", "left_semi"))
-        models, scales = md.fit_two_sides(d.where(F.col("split") == "train"), feats, reg_param=1e-6)
-        scored = _score_fitted(d.where(F.col("split") == "test"), models, scales, feats)
+        train = d.where(F.col("split") == "train")
+        usable = md.independent_features(train, feats)
+        models, scales = md.fit_two_sides(train, usable)
+        scored = _score_fitted(d.where(F.col("split") == "test"), models, scales, usable)
         m = ev.classification_metrics(scored.withColumn("model_id", F.lit(1))).first()
         other = names["v2" if name == "v1" else "v1"]
         rows.append(
