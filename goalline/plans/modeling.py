@@ -360,10 +360,10 @@ def diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dg.diagnose(_v1_long(spark, data_dir)).select("feature", "missing", "infinite", "huge", "std", "constant")
 
 
-def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_correlations(spark: SparkSession, data_dir: str, v1: DataFrame | None = None) -> DataFrame:
     from goalline.functions.stats import t_test_p_value
 
-    v1 = _v1(spark, data_dir)
+    v1 = _v1(spark, data_dir) if v1 is None else v1
     long = dg.long_features(v1.withColumn("y", F.col("over_2_5")), [*KEYS, "y"], V1_FEATURES)
     rho = dg.spearman(long, "y")
     t = F.col("rho") * F.sqrt((F.col("n") - 2) / (1 - F.col("rho") * F.col("rho")))
@@ -376,22 +376,24 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("feature", "rho", "p_value", stars.alias("stars"), F.row_number().over(w).cast("int").alias("order"))
 
 
-def inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = dg.gram_matrix(_v1(spark, data_dir), V1_FEATURES)
+def inflation(spark: SparkSession, data_dir: str, v1: DataFrame | None = None) -> DataFrame:
+    g = dg.gram_matrix(_v1(spark, data_dir) if v1 is None else v1, V1_FEATURES)
     return spark.createDataFrame(dg.vif_from_gram(g, V1_FEATURES), "feature string, vif double")
 
 
 def feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    vif = inflation(spark, data_dir)
-    rho = label_correlations(spark, data_dir).select("feature", "rho")
+    v1 = _materialized(spark, _v1(spark, data_dir))
+    vif = inflation(spark, data_dir, v1)
+    rho = label_correlations(spark, data_dir, v1).select("feature", "rho")
     j = vif.join(rho, "feature", "full")
     issue = F.when(F.abs(F.col("rho")) > 0.7, "high_correlation").when(F.col("vif") > 10, "high_vif")
     return j.select("feature", "vif", "rho", issue.alias("issue"))
 
 
 def problem_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    vif = inflation(spark, data_dir)
-    rho = label_correlations(spark, data_dir).select("feature", "rho")
+    v1 = _materialized(spark, _v1(spark, data_dir))
+    vif = inflation(spark, data_dir, v1)
+    rho = label_correlations(spark, data_dir, v1).select("feature", "rho")
     terms = Tables(spark, data_dir).model_registry.where(F.col("model_id") == PLAIN_MODEL).select(F.inline("terms"))
     j = vif.join(rho, "feature", "full").join(terms.select("feature", "coef_home", "coef_away"), "feature", "full")
     reasons = F.array_compact(
