@@ -43,3 +43,9 @@ def test_league_filter_reaches_the_scan(spark):
     df = etl.selected_matches(spark, sf_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Div), In(Div, [RGN])" in text or "EqualTo(Div,RGN)" in text
+
+
+@pytest.mark.parametrize("fn", [monitoring.errors, monitoring.specificity_alerts, monitoring.picks, monitoring.error_teams], ids=lambda f: f.__name__)
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, fn):
+    plan = _plan(fn(spark, sf_dir("sf0.001")))
+    assert plan.count("WindowGroupLimit") >= 2
