@@ -141,3 +141,12 @@ def test_approx_quantiles_rank_condition(spark):
         n = len(x)
         lo, hi = (x < v).sum(), (x <= v).sum()
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_published_v2_table_round_trips(spark):
+    d = sf_dir("sf0.001")
+    published = jobs.features_v2_table(spark, d)
+    from goalline.plans.features import v2_table
+
+    lazy = v2_table(spark, d).select(*published.columns)
+    assert published.exceptAll(lazy).count() == 0 and lazy.exceptAll(published).count() == 0
