@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalline.functions.columns import clip01, finite_or, finite_or_null, over_probability
+from goalline.functions.columns import clip01, finite_or, over_probability
 
 SIDES = ("home", "away")
 LAMBDA_FLOOR = 0.01

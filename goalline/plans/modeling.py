@@ -21,7 +21,7 @@ from goalline.operators import evaluation as ev
 from goalline.operators import features as fx
 from goalline.operators import models as md
 from goalline.operators import selection as sel
-from goalline.plans.features import all_matches, canonical_cities, played_matches, v1_table, v2_table
+from goalline.plans.features import played_matches, v1_table, v2_table
 from goalline.plans.monitoring import BALANCED_MODEL, PLAIN_MODEL, settled_full
 from goalline.sources.tables import Tables
 

@@ -38,7 +38,7 @@ def _write_batch_partition(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, max_files: int | None = None):
+def _run(query_builder, checkpoint: str, available_now: bool = True):
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     handle = q.start()
