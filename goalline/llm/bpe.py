@@ -6,6 +6,10 @@ copies of a word meet, each distinct word is encoded once, and the ids go back
 to the blocks, where the documents are reassembled by position.  Texts
 themselves are never shuffled.
 
+Documents are read twice, once for the words and once for their positions, so they
+must come from files or another source that gives each task the same rows again;
+a checksum per block tells if it didn't.
+
 Null and empty texts have no tokens.  Repeated rows stay separate documents.
 """
 
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,19 +30,20 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from goalline.llm.storage import written
-
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # How texts are cut into pre-tokens, as published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters of the documents whose words are indexed together.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 # Longer texts are cut into pieces of about this size, between pre-tokens.
 PIECE_CHARS = 1_000_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+# The same pattern for texts whose letters, digits and white space the standard library classes alike.
+_LATIN_SPLIT = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+_BEYOND_LATIN = re.compile("[\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be\u02c0-\U0010ffff]")
 # A single space before a letter, after something else than white space, always begins a pre-token.
 _SAFE_CUT = regex.compile(r"(?<=\S) (?=\p{L})")
 
@@ -62,14 +68,15 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 def pre_tokens(text: str) -> Iterator[list[str]]:
     """The pre-tokens of a text, piece by piece."""
+    split = _SPLIT if _BEYOND_LATIN.search(text) else _LATIN_SPLIT
     at = 0
     while len(text) - at > PIECE_CHARS:
         cut = _SAFE_CUT.search(text, at + PIECE_CHARS)
         if not cut:
             break
-        yield _SPLIT.findall(text, at, cut.start())
+        yield split.findall(text[at : cut.start()])
         at = cut.start()
-    yield _SPLIT.findall(text, at)
+    yield split.findall(text[at:] if at else text)
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -84,11 +91,12 @@ def _expand(data: bytes) -> np.ndarray:
 
 
 # One row holds a block's documents (part -1), the others its words or their ids.
-BLOCKS = "block long, part int, doc_ids array<long>, lengths binary, payload binary"
+BLOCKS = "block long, part int, checksum long, doc_ids array<long>, lengths binary, payload binary"
 _ROW = pa.schema(
     [
         ("block", pa.int64()),
         ("part", pa.int32()),
+        ("checksum", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())),
         ("lengths", pa.binary()),
         ("payload", pa.binary()),
@@ -96,50 +104,62 @@ _ROW = pa.schema(
 )
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_ROW.names, r)) for r in rows], schema=_ROW)
+def _row(*values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(_ROW.names, values))], schema=_ROW)
 
 
-def _word_rows(block: int, words: list[str], part: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per part of the word list: byte lengths and the joined bytes."""
-    encoded = [w.encode() for w in words]
-    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=part[-1] + 1 if len(part) else 0))
-    for first, last in zip(bounds[:-1], bounds[1:]):
-        own = encoded[first:last]
-        sizes = np.array([len(w) for w in own])
-        yield _rows([(block, int(part[first]), None, _squeeze(sizes), zstandard.compress(b"".join(own)))])
+class _Block:
+    """Documents in turn, with the positions of their pre-tokens in a common word list."""
 
+    def __init__(self, number: int):
+        self.number, self.size = number, 0
+        self.ids: list[int | None] = []
+        self.counts: list[int] = []
+        self.positions: list[np.ndarray] = []
+        self.index: dict[str, int] = {}
 
-def _index_documents(parts: int):
-    """Turn documents into blocks of positions and word lists, the words ordered by part."""
+    def add(self, doc_id: int | None, text: str) -> None:
+        index, count = self.index, 0
+        for piece in pre_tokens(text):
+            self.positions.append(np.array([index.setdefault(w, len(index)) for w in piece], dtype=np.uint32))
+            count += len(piece)
+        self.ids.append(doc_id)
+        self.counts.append(count)
+        self.size += len(text)
 
-    def block_rows(number, ids, counts, positions, index):
-        words = list(index)
-        part = np.array([zlib.crc32(w.encode()) % parts for w in words], dtype=np.int64)
-        order = np.argsort(part, kind="stable")
-        moved = np.empty(len(words), dtype=np.uint32)
-        moved[order] = np.arange(len(words), dtype=np.uint32)
-        flat = moved[np.concatenate(positions)] if positions else moved
-        yield _rows([(number, -1, ids, _squeeze(np.array(counts)), _squeeze(flat))])
-        yield from _word_rows(number, [words[i] for i in order], part[order])
+    def rows(self, parts: int, words: bool) -> Iterator[pa.RecordBatch]:
+        """The word list, one row per part, or else the documents.
 
+        Words are ordered by part; positions follow that order.
+        """
+        encoded = [w.encode() for w in self.index]
+        part = np.array([zlib.crc32(w) % parts for w in encoded], dtype=np.int64)
+        order = np.argsort(part, kind="stable")
+        checksum = zlib.crc32(b"\0".join(encoded))
+        if not words:
+            place = np.empty(len(order), dtype=np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
+            flat = place[np.concatenate(self.positions)] if self.index else place
+            yield _row(self.number, -1, checksum, self.ids, _squeeze(np.array(self.counts)), _squeeze(flat))
+            return
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        for number in np.flatnonzero(np.diff(bounds)).tolist():
+            own = [encoded[i] for i in order[bounds[number] : bounds[number + 1]]]
+            sizes = np.array([len(w) for w in own])
+            yield _row(self.number, number, checksum, None, _squeeze(sizes), zstandard.compress(b"".join(own)))
+
+
+def _block_rows(parts: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        ids, counts, positions, index, size = [], [], [], {}, 0
+        block = _Block(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py() or ""
-                ids.append(doc_id)
-                counts.append(0)
-                for piece in pre_tokens(text):
-                    positions.append(np.array([index.setdefault(w, len(index)) for w in piece], dtype=np.uint32))
-                    counts[-1] += len(piece)
-                size += len(text)
-                if size >= BLOCK_CHARS:
-                    yield from block_rows(number, ids, counts, positions, index)
-                    number, ids, counts, positions, index, size = number + 1, [], [], [], {}, 0
-        if ids:
-            yield from block_rows(number, ids, counts, positions, index)
+                block.add(doc_id, text.as_py() or "")
+                if block.size >= BLOCK_CHARS:
+                    yield from block.rows(parts, words)
+                    block = _Block(block.number + 1)
+        if block.ids:
+            yield from block.rows(parts, words)
 
     return run
 
@@ -160,7 +180,8 @@ def _encode_words(ranks: bytes):
                         ids = known[word] = tuple(encode(word))
                     found.append(ids)
                 flat = np.array([i for ids in found for i in ids])
-                yield _rows([(row["block"], row["part"], None, _squeeze(np.array([*map(len, found)])), _squeeze(flat))])
+                sizes = np.array([*map(len, found)])
+                yield _row(row["block"], row["part"], row["checksum"], None, _squeeze(sizes), _squeeze(flat))
 
     return run
 
@@ -172,6 +193,8 @@ def _reassemble(block: pa.Table) -> pa.Table:
     """Put the ids of a block's words back in the places of its documents."""
     rows = sorted(block.to_pylist(), key=lambda r: r["part"])
     documents, lists = rows[0], rows[1:]
+    if len({r["checksum"] for r in rows}) > 1 or documents["part"] >= 0:
+        raise ValueError("the documents changed between two reads; write them to files first")
     sizes = np.concatenate([_expand(r["lengths"]) for r in lists]).astype(np.int64) if lists else np.zeros(0, np.int64)
     ids = np.concatenate([_expand(r["payload"]) for r in lists]) if lists else np.zeros(0, "<u4")
     starts = np.cumsum(sizes) - sizes
@@ -191,10 +214,11 @@ def _reassemble(block: pa.Table) -> pa.Table:
 def encoded_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` (unsigned 32-bit little-endian) of every whole text."""
     parts = min(4096, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    blocks = written(documents.select("doc_id", "text").mapInArrow(_index_documents(parts), BLOCKS), "bpe-blocks")
-    ids = blocks.where("part >= 0").repartition(parts, "part").mapInArrow(_encode_words(ranks), BLOCKS)
-    whole = blocks.where("part < 0").unionByName(ids)
-    return whole.groupBy("block").applyInArrow(_reassemble, "doc_id long, n_tokens long, token_ids binary")
+    texts = documents.select("doc_id", "text")
+    words = texts.mapInArrow(_block_rows(parts, words=True), BLOCKS)
+    ids = words.repartition(parts, "part").mapInArrow(_encode_words(ranks), BLOCKS)
+    blocks = texts.mapInArrow(_block_rows(parts, words=False), BLOCKS).unionByName(ids)
+    return blocks.groupBy("block").applyInArrow(_reassemble, "doc_id long, n_tokens long, token_ids binary")
 
 
 def decoded_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
