@@ -207,7 +207,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=_FIELDS)
 
-    return ranges.repartition(F.col("path"), F.col("first")).mapInArrow(run, RECORDS)
+    # a fixed number: the few bytes of a range would else be gathered into one task
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "first").mapInArrow(run, RECORDS)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
