@@ -36,9 +36,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters of the documents whose words are indexed together.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 # Longer texts are cut into pieces of about this size, between pre-tokens.
-PIECE_CHARS = 1_000_000
+PIECE_CHARS = 250_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # The same pattern for texts whose letters, digits and white space the standard library classes alike.

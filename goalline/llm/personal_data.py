@@ -205,14 +205,16 @@ def fit_field(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) ->
 
     rows = sample.select("text").mapInPandas(counted, "part string, values array<int>, kind int")
     counts = rows.groupBy("part", "values", "kind").count().toPandas().sort_values(["part", "kind", "count"])
+    # before any count, the same thing again is expected to be the same kind
     pairs = np.ones((2, NONE + 1, NONE + 1))
+    pairs[1] += 20 * np.eye(NONE + 1)
     told = counts[counts["part"] == "pair"]
     for (link, a), b, n in zip(told["values"], told["kind"], told["count"]):
         pairs[link, a, b] += n
     shares = pairs / pairs.sum((1, 2), keepdims=True)
     apart = shares.sum(2, keepdims=True) * shares.sum(1, keepdims=True)
     weights = np.clip(np.log(shares / apart), -3, 3)
-    # the same thing again is the same kind: a candidate without a pattern gives no evidence against it
+    # a candidate without a pattern is no evidence against the kind of its equals
     weights[1, NONE, :] = np.minimum(weights[1, NONE, :], 0)
     weights[1, :, NONE] = np.minimum(weights[1, :, NONE], 0)
 

@@ -12,13 +12,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 # Characters hashed at once; bounds the working memory of a task.
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 18
 
 _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:
