@@ -20,6 +20,10 @@ from goalline.functions.columns import clip01, finite_or, over_probability
 
 SIDES = ("home", "away")
 LAMBDA_FLOOR = 0.01
+# Ridge strength for features that depend on each other.
+DEPENDENT_RIDGE = 1e-6
+# A term of published models that no feature table has; it counts as 0.
+UNKNOWN_TERMS = ("goals_momentum",)
 
 # Six form features of the plain model.
 PLAIN_FEATURES = (
@@ -52,9 +56,11 @@ class PublishedModel:
         return cls(rows[0])
 
     def feature_value(self, df: DataFrame, feature: str) -> Column:
-        """The term's input: NULL, NaN, infinite or absent features count as 0."""
+        """The term's input: NULL, NaN and infinite values count as 0; an absent feature is an error."""
         if feature in df.columns:
             return finite_or(F.col(f"`{feature}`"), 0.0)
+        if feature not in UNKNOWN_TERMS:
+            raise ValueError(f"model {self.model_id} needs the feature {feature}")
         return F.lit(0.0)
 
     def contributions(self, df: DataFrame, side: str) -> list[tuple[str, Column]]:
@@ -73,6 +79,8 @@ class PublishedModel:
 
     def expected_goals(self, df: DataFrame) -> DataFrame:
         """``lambda_home``, ``lambda_away``: exp of the linear predictors, floored, non-finite as 1."""
+        if not self.terms:
+            raise ValueError(f"model {self.model_id} has no terms to score goals with")
         cols = {}
         for s in SIDES:
             lam = F.exp(self.linear_predictor(df, s))
@@ -204,11 +212,7 @@ def fit_poisson_vector(
     )
     if weight_col:
         glr = glr.setWeightCol(weight_col)
-    try:
-        return glr.fit(data)
-    except Exception:
-        # exactly collinear columns: retry with a tiny ridge
-        return glr.setRegParam(max(reg_param, 1e-6)).fit(data)
+    return glr.fit(data)
 
 
 def independent_features(df: DataFrame, features, tol: float = 1e-9) -> list[str]:
@@ -219,13 +223,10 @@ def independent_features(df: DataFrame, features, tol: float = 1e-9) -> list[str
     """
     import numpy as np
 
-    xs = [F.lit(1.0)] + [finite_or(F.col(f"`{f}`"), 0.0) for f in features]
-    k = len(xs)
-    row = df.agg(*[F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]).first()
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
+    from goalline.functions.linear import gram_matrix
+
+    g = gram_matrix(df.select(F.lit(1.0).alias("__one"), *[F.col(f"`{f}`") for f in features]))
+    k = len(g)
     kept = [0]
     for i in range(1, k):
         gkk = g[np.ix_(kept, kept)]
@@ -248,6 +249,8 @@ def coefficient_rows(models: dict, features) -> list[tuple]:
 def fit_two_sides(df: DataFrame, features, reg_param: float = 0.0, weight_col: str | None = None) -> tuple[dict, dict]:
     """Standardise ``features`` and fit home and away goal models on the same rows.
 
+    Without a ridge, dependent features have no unique fit; then a tiny ridge
+    is used, which the rank of the features decides beforehand.
     Only the assembled feature vector, the two targets and the weight are
     cached, once, for both fits; every IRLS iteration reads that compact copy.
     """
@@ -259,6 +262,8 @@ def fit_two_sides(df: DataFrame, features, reg_param: float = 0.0, weight_col: s
     keep = keep.select(*[F.col(f"`{f}`") for f in features], "home_goals", "away_goals", *extra)
     z, scales = standardize(keep, features)
     zcols = [f + "__z" for f in features]
+    if not reg_param and len(independent_features(z, zcols)) < len(zcols):
+        reg_param = DEPENDENT_RIDGE
     assembled = VectorAssembler(inputCols=zcols, outputCol="__x", handleInvalid="keep").transform(z)
     assembled = assembled.select("__x", "home_goals", "away_goals", *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -123,7 +123,8 @@ def match_inputs(df: DataFrame, pairs: DataFrame | None, league_means: DataFrame
     out = df.withColumns({"__a": a, "__b": b})
     if pairs is not None:
         out = out.join(pairs, ["league", "__a", "__b"], "left")
-    out = out.join(league_means, "league", "left")
+    # means of a whole league, or as of each of its weeks
+    out = out.join(league_means, [c for c in ("league", "gameweek") if c in league_means.columns], "left")
     return out.withColumns(
         {
             "expected_total_goals": F.coalesce("home_goals_scored_L10", F.lit(0.0)) + F.coalesce("away_goals_scored_L10", F.lit(0.0)),
@@ -213,3 +214,26 @@ def frozen_week_states(matches: DataFrame) -> DataFrame:
             cols[f"{s}_{c}"] = F.col(f"__{s}.{c}")
         cols[f"{s}_days_rest"] = F.datediff("date", F.col(f"__{s}.last_date"))
     return out.withColumns(cols).drop("__home", "__away")
+
+
+def frozen_meetings(weeks: DataFrame, last: int = 5) -> DataFrame:
+    """Each match's head-to-head figures from meetings in earlier weeks; NULL without any."""
+    a, b = F.least(name_key("home_team"), name_key("away_team")), F.greatest(name_key("home_team"), name_key("away_team"))
+    total = (F.col("home_goals") + F.col("away_goals")).cast("double")
+    rows = weeks.select("league", "fixture_id", "gameweek", "date", a.alias("__a"), b.alias("__b"), total.alias("__t"))
+    before = Window.partitionBy("league", "__a", "__b").orderBy("gameweek", "date", "fixture_id").rowsBetween(-last, -1)
+    # all meetings of a week take what was known at its first one
+    week = Window.partitionBy("league", "__a", "__b", "gameweek").orderBy("date", "fixture_id")
+    rows = rows.withColumns({"__g": F.avg("__t").over(before), "__o": F.avg((F.col("__t") > 2.5).cast("double")).over(before)})
+    return rows.select(
+        "league", "fixture_id", F.first("__g").over(week).alias("h2h_avg_goals"), F.first("__o").over(week).alias("h2h_over_rate")
+    )
+
+
+def league_means_by_week(weeks: DataFrame) -> DataFrame:
+    """Mean goals of a league's earlier weeks, per week; 2.5 before its first results."""
+    total = (F.col("home_goals") + F.col("away_goals")).cast("double")
+    sums = weeks.groupBy("league", "gameweek").agg(F.sum(total).alias("__s"), F.count(total).alias("__n"))
+    before = Window.partitionBy("league").orderBy("gameweek").rowsBetween(Window.unboundedPreceding, -1)
+    mean = F.try_divide(F.sum("__s").over(before), F.sum("__n").over(before))
+    return sums.select("league", "gameweek", F.coalesce(mean, F.lit(2.5)).alias("__league_mean"))

@@ -99,24 +99,20 @@ def trained_model(spark: SparkSession, data_dir: str, model_id: int = 201, k: in
     v1.write.mode("overwrite").parquet(f"{out}/training_rows")
     rows = spark.read.parquet(f"{out}/training_rows")
     models, scales = md.fit_two_sides(rows, md.PLAIN_FEATURES)
-    cv = modeling.cross_validated(spark, data_dir, k=k)
+    cv = modeling.cross_validated(spark, data_dir, k=k, v1=rows)
     cv.write.mode("overwrite").parquet(f"{out}/cross_validation")
-    cvm = spark.read.parquet(f"{out}/cross_validation").agg(F.avg("accuracy").alias("a")).first()
+    # the card holds the means over the held-out folds
+    figures = ("accuracy", "over_rate", "balanced_accuracy", "specificity", "recall")
+    cvm = spark.read.parquet(f"{out}/cross_validation").agg(*[F.avg(c).alias(c) for c in figures]).first()
     scored = modeling._score_fitted(rows, models, scales, md.PLAIN_FEATURES)
-    conf = ev.confusion_at(scored.withColumn("model_id", F.lit(model_id)), (F.col("p") >= 0.5).cast("int")).first()
-    cv_struct = (
-        100.0 * float(conf["predicted_over_rate"] or 0.0),
-        float(conf["balanced_accuracy"] or 0.0),
-        float(conf["specificity"] or 0.0),
-        float(conf["sensitivity"] or 0.0),
-    )
+    cv_struct = (100.0 * (cvm["over_rate"] or 0.0), *(float(cvm[c] or 0.0) for c in figures[2:]))
     version = f"1.{int(datetime.now(timezone.utc).timestamp())}"
     card = model_card(spark, model_id, "poisson", version, models, scales, md.PLAIN_FEATURES, cv=cv_struct)
     card.write.mode("overwrite").parquet(f"{out}/model_card")
     ev.classification_metrics(scored.withColumn("model_id", F.lit(model_id))).write.mode("overwrite").parquet(
         f"{out}/training_metrics"
     )
-    sinks.write_manifest(spark, out, {"model_id": model_id, "version": version, "cv_mean_accuracy": cvm["a"]})
+    sinks.write_manifest(spark, out, {"model_id": model_id, "version": version, "cv_mean_accuracy": cvm["accuracy"]})
     return spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(f"{out}/model_card")
 
 
@@ -213,33 +209,11 @@ TOURNAMENT_SCHEMA = (
 )
 
 
-def _gbt_scores(train: DataFrame, test: DataFrame, features, trees: int):
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    from goalline.functions.columns import finite_or
-
-    def prep(df):
-        filled = df.withColumns({f: finite_or(F.col(f), 0.0) for f in features}).withColumn(
-            "label", F.col("over_2_5").cast("double")
-        )
-        return VectorAssembler(inputCols=list(features), outputCol="__x").transform(filled)
-
-    gbt = GBTClassifier(featuresCol="__x", labelCol="label", maxIter=trees, maxDepth=4, stepSize=0.05,
-                        subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=42)
-    model = gbt.fit(prep(train))
-    out = model.transform(prep(test)).select(
-        "league", "fixture_id", vector_to_array("probability")[1].alias("p"), F.col("over_2_5").alias("y")
-    )
-    return model, out
-
-
-def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = True, trees: int = 20) -> DataFrame:
+def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = False, trees: int = 600) -> DataFrame:
     """Five candidates compared on expanding time folds; the winner is refit on all rows.
 
     Candidates: plain Poisson at 0.5, plain Poisson at its training Youden
-    cutoff, class-weighted ridge Poisson at its own cutoff, boosted trees at
+    cutoff, calibrated class-weighted ridge Poisson at its own cutoff, boosted trees at
     0.5, and their 0.6/0.4 blend at the balanced cutoff.  Models whose mean
     specificity reaches 0.5 are preferred; then the best balanced accuracy,
     then specificity.  ``quick`` evaluates the last fold only.
@@ -249,6 +223,7 @@ def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = Tru
     v2.write.mode("overwrite").parquet(f"{out}/folds")
     table = spark.read.parquet(f"{out}/folds")
     balanced = modeling._balanced_features(table)
+    alpha = modeling.best_alpha(modeling.alpha_scores(table, balanced))
     fold_ids = [k] if quick else list(range(1, k + 1))
     rows = []
     for i in fold_ids:
@@ -257,17 +232,15 @@ def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = Tru
             continue
         train, test = table.where(F.col("position") < start), table.where(F.col("test_fold") == i)
         plain, ps = md.fit_two_sides(train, md.PLAIN_FEATURES)
-        w = md.class_weights(train).select("over_2_5", F.col("weight").alias("__w"))
-        trw = train.join(F.broadcast(w), "over_2_5")
-        bal, bs = md.fit_two_sides(trw, balanced, reg_param=1e-4, weight_col="__w")
+        bal, bs, _, bal_cut, knots, _ = modeling.calibrated_model(train, balanced, alpha)
         tag = F.lit(1)
         p_train = modeling._score_fitted(train, plain, ps, md.PLAIN_FEATURES).withColumn("model_id", tag)
-        b_train = modeling._score_fitted(train, bal, bs, balanced).withColumn("model_id", tag)
         opt_cut = ev.youden_cutoff(p_train).first()["cutoff"]
-        bal_cut = ev.youden_cutoff(b_train).first()["cutoff"]
         p_test = modeling._score_fitted(test, plain, ps, md.PLAIN_FEATURES).select("league", "fixture_id", "p", "y")
-        b_test = modeling._score_fitted(test, bal, bs, balanced).select("league", "fixture_id", "p", "y")
-        _, g_test = _gbt_scores(train, test, modeling.V2_FEATURES, trees)
+        b_test = modeling._score_fitted(test, bal, bs, balanced)
+        points = F.array(*[F.struct(F.lit(r).alias("raw"), F.lit(c).alias("calibrated")) for r, c in knots])
+        b_test = b_test.select("league", "fixture_id", mon.interpolate_knots(F.col("p"), points).alias("p"), "y")
+        g_test = modeling.score_trees(modeling.fit_trees(train, modeling.V2_FEATURES, trees), test, modeling.V2_FEATURES)
         blend = b_test.alias("b").join(g_test.alias("g"), ["league", "fixture_id"]).select(
             "league", "fixture_id", (0.6 * F.col("b.p") + 0.4 * F.col("g.p")).alias("p"), F.col("b.y").alias("y")
         )
@@ -298,23 +271,30 @@ def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = Tru
     ]
     result = per_fold.unionByName(spark.createDataFrame(summary, TOURNAMENT_SCHEMA))
     result.write.mode("overwrite").parquet(f"{out}/results")
-    _refit_winner(spark, table, winner["model_name"], float(winner["cutoff"]), balanced, trees, out)
+    cv = (100.0 * (winner["over_rate"] or 0.0), *(winner[c] or 0.0 for c in ("balanced_accuracy", "specificity", "sensitivity")))
+    refit_winner(spark, table, winner["model_name"], float(winner["cutoff"]), balanced, trees, out, alpha, cv)
     return spark.read.parquet(f"{out}/results")
 
 
-def _refit_winner(spark: SparkSession, table: DataFrame, name: str, cutoff: float, balanced, trees: int, out: str) -> None:
-    """Refit the winning candidate on every row and store it for production."""
+def refit_winner(
+    spark: SparkSession, table: DataFrame, name: str, cutoff: float, balanced, trees: int, out: str, alpha: float, cv=None
+) -> None:
+    """Refit the winning candidate on every row and store all it needs for production.
+
+    Every winner gets a card with its cutoff and cross-validated figures; trees
+    and the ensemble's trees are stored beside it.
+    """
     if name in ("poisson", "poisson_opt"):
         models, scales = md.fit_two_sides(table, md.PLAIN_FEATURES)
-        model_card(spark, 301, name, "production", models, scales, md.PLAIN_FEATURES, cutoff=cutoff).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/production_card")
-    elif name == "poisson_balanced":
-        w = md.class_weights(table).select("over_2_5", F.col("weight").alias("__w"))
-        models, scales = md.fit_two_sides(table.join(F.broadcast(w), "over_2_5"), balanced, reg_param=1e-4, weight_col="__w")
-        model_card(spark, 301, name, "production", models, scales, balanced, cutoff=cutoff, alpha=1e-4).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/production_card")
+        card = model_card(spark, 301, name, "production", models, scales, md.PLAIN_FEATURES, cutoff=cutoff, cv=cv)
+    elif name == "xgb":
+        row = (301, name, "production", datetime.now(timezone.utc).replace(tzinfo=None), 2.5, cutoff, *[None] * 5, cv)
+        card = spark.createDataFrame([row], MODEL_REGISTRY_SCHEMA)
     else:
-        model, _ = _gbt_scores(table, table.limit(0), modeling.V2_FEATURES, trees)
-        model.write().overwrite().save(f"{out}/production_trees")
+        models, scales, alpha, _, knots, _ = modeling.calibrated_model(table, balanced, alpha)
+        card = model_card(
+            spark, 301, name, "production", models, scales, balanced, cutoff=cutoff, alpha=alpha, calibration=knots, cv=cv
+        )
+    card.write.mode("overwrite").parquet(f"{out}/production_card")
+    if name in ("xgb", "ensemble"):
+        modeling.fit_trees(table, modeling.V2_FEATURES, trees).write().overwrite().save(f"{out}/production_trees")

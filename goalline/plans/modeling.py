@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goalline.functions.columns import finite_or, finite_or_null
+from goalline.functions.linear import gram_matrix
 from goalline.functions.ranking import exact_quantiles, real_bucket
 from goalline.functions.sizing import small_side
 from goalline.operators import diagnostics as dg
@@ -151,7 +152,9 @@ def poisson_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.join(F.broadcast(chi), "side")
 
 
-def cross_validated(spark: SparkSession, data_dir: str, k: int = 5, features=md.PLAIN_FEATURES) -> DataFrame:
+def cross_validated(
+    spark: SparkSession, data_dir: str, k: int = 5, features=md.PLAIN_FEATURES, v1: DataFrame | None = None
+) -> DataFrame:
     """Refit the plain model on each expanding time fold; metrics and sizes per fold.
 
     The fold table is written once to the checkpoint folder (a lineage cut), so
@@ -159,7 +162,7 @@ def cross_validated(spark: SparkSession, data_dir: str, k: int = 5, features=md.
     """
     from goalline.session import run_folder
 
-    v1 = sel.assign_folds(_v1(spark, data_dir), k=k)
+    v1 = sel.assign_folds(_v1(spark, data_dir) if v1 is None else v1, k=k)
     path = run_folder(spark, "cross_validate") + "/folds"
     v1.write.mode("overwrite").parquet(path)
     table = spark.read.parquet(path)
@@ -172,7 +175,9 @@ def cross_validated(spark: SparkSession, data_dir: str, k: int = 5, features=md.
         test = table.where(F.col("test_fold") == i)
         models, scales = md.fit_two_sides(train, features)
         scored = _score_fitted(test, models, scales, features)
-        m = ev.classification_metrics(scored.withColumn("model_id", F.lit(i)), by=["model_id"]).first()
+        scored = scored.withColumn("model_id", F.lit(i))
+        m = ev.classification_metrics(scored, by=["model_id"]).first()
+        c = ev.confusion_at(scored, (F.col("p") >= 0.5).cast("int")).first()
         rows.append(
             (
                 i,
@@ -186,12 +191,15 @@ def cross_validated(spark: SparkSession, data_dir: str, k: int = 5, features=md.
                 float(m["brier"]),
                 None if m["roc_auc"] is None else float(m["roc_auc"]),
                 float(m["calibration_error"]),
+                c["predicted_over_rate"],
+                c["specificity"],
+                c["balanced_accuracy"],
             )
         )
     return spark.createDataFrame(
         rows,
         "fold int, train_rows bigint, test_rows bigint, accuracy double, precision double, recall double, f1 double, "
-        "log_loss double, brier double, roc_auc double, calibration_error double",
+        "log_loss double, brier double, roc_auc double, calibration_error double, over_rate double, specificity double, balanced_accuracy double",
     )
 
 
@@ -209,13 +217,24 @@ def _score_fitted(df: DataFrame, models: dict, scales: dict, features, line: flo
 
 
 def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: int = 3) -> DataFrame:
-    """Cross-validated weighted Poisson log-likelihood of each ridge strength (best marked).
+    """Cross-validated weighted Poisson log-likelihood of each ridge strength (best marked)."""
+    v2 = _materialized(spark, v2_table(spark, data_dir))
+    rows = alpha_scores(v2, _balanced_features(v2), grid, folds_n)
+    best = best_alpha(rows)
+    return spark.createDataFrame([(a, s, a == best) for a, s in rows], "alpha double, cv_loglik double, selected boolean")
+
+
+def best_alpha(scores: list[tuple[float, float]]) -> float:
+    """The strength of the greatest likelihood, the smallest among equals."""
+    return max(scores, key=lambda r: (r[1], -r[0]))[0]
+
+
+def alpha_scores(v2: DataFrame, feats: list[str], grid=RIDGE_GRID, folds_n: int = 3) -> list[tuple[float, float]]:
+    """Mean held-out log-likelihood of every ridge strength.
 
     Folds are stratified by class through a hash of the match key; weights are
     the balanced class weights.
     """
-    v2 = _materialized(spark, v2_table(spark, data_dir))
-    feats = _balanced_features(v2)
     w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
     data = v2.join(F.broadcast(w), "over_2_5")
     data = data.withColumn("__fold", F.pmod(F.xxhash64("league", "fixture_id", "over_2_5"), F.lit(folds_n)))
@@ -242,8 +261,7 @@ def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: in
             rows.append((float(alpha), float(sum(scores) / len(scores))))
     finally:
         z.unpersist()
-    best = max(rows, key=lambda r: (r[1], -grid.index(r[0])))[0]
-    return spark.createDataFrame([(a, s, a == best) for a, s in rows], "alpha double, cv_loglik double, selected boolean")
+    return rows
 
 
 BALANCED_CANDIDATES = (
@@ -267,7 +285,28 @@ def _balanced_features(v2: DataFrame) -> list[str]:
     return [f for f in BALANCED_CANDIDATES if f in v2.columns]
 
 
-def balanced_fit(spark: SparkSession, data_dir: str, alpha: float = 1e-4) -> DataFrame:
+def calibrated_model(v2: DataFrame, feats: list[str], alpha: float | None = None, calibration_fraction: float = 0.2):
+    """The class-weighted ridge model with its calibration and cutoff.
+
+    Without ``alpha`` the ridge strength is selected by cross-validation.  The
+    calibration is fitted on an even share of the matches, ``calibration_fraction``.
+    Returns models, scales, alpha, cutoff, calibration knots and the scored rows.
+    """
+    alpha = best_alpha(alpha_scores(v2, feats)) if alpha is None else alpha
+    w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
+    models, scales = md.fit_two_sides(v2.join(F.broadcast(w), "over_2_5"), feats, reg_param=alpha, weight_col="__w")
+    scored = _score_fitted(v2, models, scales, feats).withColumn("p", F.round("p", 6))
+    held = scored.where(F.pmod(F.xxhash64(*KEYS), F.lit(1000)) < int(1000 * calibration_fraction))
+    # equal probabilities are one weighted point, so what is pooled doesn't grow with the matches
+    points = held.groupBy("p").agg(F.avg(F.col("y").cast("double")).alias("y"), F.count("y").cast("double").alias("w"))
+    assembler = VectorAssembler(inputCols=["p"], outputCol="__x")
+    iso = IsotonicRegression(featuresCol="__x", labelCol="y", weightCol="w").fit(assembler.transform(points.where("w > 0")))
+    knots = [(float(b), float(v)) for b, v in zip(iso.boundaries.toArray(), iso.predictions.toArray())]
+    scored = iso.transform(assembler.transform(scored)).select(*KEYS, F.col("prediction").alias("p"), "y", F.lit(1).alias("model_id"))
+    return models, scales, alpha, float(ev.youden_cutoff(scored).first()["cutoff"]), knots, scored
+
+
+def balanced_fit(spark: SparkSession, data_dir: str, alpha: float | None = None, calibration_fraction: float = 0.2) -> DataFrame:
     """Class-weighted ridge Poisson fit on V2 features, with isotonic calibration and a Youden cutoff.
 
     Returns the coefficient table with the model's alpha, cutoff and
@@ -275,24 +314,12 @@ def balanced_fit(spark: SparkSession, data_dir: str, alpha: float = 1e-4) -> Dat
     """
     v2 = _materialized(spark, v2_table(spark, data_dir))
     feats = _balanced_features(v2)
-    w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
-    data = v2.join(F.broadcast(w), "over_2_5")
-    models, scales = md.fit_two_sides(data, feats, reg_param=alpha, weight_col="__w")
-    scored = _score_fitted(data, models, scales, feats)
-    held = scored.where(F.pmod(F.xxhash64(*KEYS), F.lit(5)) == 0)
-    iso = IsotonicRegression(featuresCol="__x", labelCol="y", isotonic=True).fit(
-        VectorAssembler(inputCols=["p"], outputCol="__x").transform(held.withColumn("y", F.col("y").cast("double")))
+    models, _, alpha, cutoff, knots, _ = calibrated_model(v2, feats, alpha, calibration_fraction)
+    return spark.createDataFrame(
+        [(*row, float(alpha), cutoff, knots) for row in md.coefficient_rows(models, feats)],
+        "side string, term string, coefficient double, alpha double, cutoff double, "
+        "calibration array<struct<raw double, calibrated double>>",
     )
-    knots = [
-        {"raw": float(b), "calibrated": float(v)} for b, v in zip(iso.boundaries.toArray(), iso.predictions.toArray())
-    ]
-    cal = VectorAssembler(inputCols=["p"], outputCol="__x").transform(scored)
-    cal = iso.transform(cal).select(F.col("prediction").alias("p"), "y", F.lit(1).alias("model_id"))
-    cutoff = ev.youden_cutoff(cal).first()["cutoff"]
-    rows = md.coefficient_rows(models, feats)
-    out = spark.createDataFrame(rows, "side string, term string, coefficient double")
-    knots_col = F.array(*[F.struct(F.lit(k["raw"]).alias("raw"), F.lit(k["calibrated"]).alias("calibrated")) for k in knots])
-    return out.withColumns({"alpha": F.lit(float(alpha)), "cutoff": F.lit(float(cutoff)), "calibration": knots_col})
 
 
 def isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,23 +335,35 @@ def isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def boosted(spark: SparkSession, data_dir: str, trees: int = 40) -> DataFrame:
-    """Boosted trees on V2 features: trained on the first 80% in time, scored on the rest."""
-    v2 = sel.temporal_split(v2_table(spark, data_dir))
-    feats = V2_FEATURES
-    filled = v2.withColumns({f: finite_or(F.col(f), 0.0) for f in feats}).withColumn("label", F.col("over_2_5").cast("double"))
-    data = VectorAssembler(inputCols=feats, outputCol="__x").transform(filled)
+def fit_trees(rows: DataFrame, features, trees: int = 600):
+    """Boosted trees for the over label; fitting stops early once a tenth of the rows, held out, gains nothing."""
     gbt = GBTClassifier(
         featuresCol="__x", labelCol="label", maxIter=trees, maxDepth=4, stepSize=0.05, subsamplingRate=0.9,
-        featureSubsetStrategy="0.9", seed=42,
+        featureSubsetStrategy="0.9", seed=42, validationIndicatorCol="held", validationTol=0.001,
     )
-    model = gbt.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data.where(F.col("split") == "test"))
-    from pyspark.ml.functions import vector_to_array
+    return gbt.fit(_tree_rows(rows, features))
+
 
-    return scored.select(
-        *KEYS, "date", F.col("over_2_5").alias("y"), vector_to_array("probability")[1].alias("prob_over")
+def _tree_rows(rows: DataFrame, features) -> DataFrame:
+    filled = rows.withColumns({f: finite_or(F.col(f), 0.0) for f in features}).withColumns(
+        {"label": F.col("over_2_5").cast("double"), "held": F.pmod(F.xxhash64(*KEYS), F.lit(10)) == 0}
     )
+    return VectorAssembler(inputCols=list(features), outputCol="__x").transform(filled)
+
+
+def score_trees(model, rows: DataFrame, features) -> DataFrame:
+    """``p`` and ``y`` of every row."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(_tree_rows(rows, features))
+    return scored.select(*KEYS, "date", vector_to_array("probability")[1].alias("p"), F.col("over_2_5").alias("y"))
+
+
+def boosted(spark: SparkSession, data_dir: str, trees: int = 600) -> DataFrame:
+    """Boosted trees on V2 features: trained on the first 80% in time, scored on the rest."""
+    v2 = _materialized(spark, sel.temporal_split(v2_table(spark, data_dir)))
+    model = fit_trees(v2.where(F.col("split") == "train"), V2_FEATURES, trees)
+    return score_trees(model, v2.where(F.col("split") == "test"), V2_FEATURES).select(*KEYS, "date", "y", F.col("p").alias("prob_over"))
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +416,7 @@ def label_correlations(spark: SparkSession, data_dir: str, v1: DataFrame | None
 
 
 def inflation(spark: SparkSession, data_dir: str, v1: DataFrame | None = None) -> DataFrame:
-    g = dg.gram_matrix(_v1(spark, data_dir) if v1 is None else v1, V1_FEATURES)
+    g = gram_matrix((_v1(spark, data_dir) if v1 is None else v1).select(*V1_FEATURES))
     return spark.createDataFrame(dg.vif_from_gram(g, V1_FEATURES), "feature string, vif double")
 
 

@@ -121,7 +121,8 @@ def compare(spark: SparkSession, data_dir: str) -> DataFrame:
     # one row per model: the flags are windows over that small table
     everyone = Window.partitionBy()
     best_bal = F.min(F.struct((-F.col("balanced_accuracy")).alias("k"), "model_id")).over(everyone)["model_id"]
-    best_auc = F.min(F.struct((-F.col("roc_auc")).alias("k"), "model_id")).over(everyone)["model_id"]
+    # a model with one class has no area and is never the best
+    best_auc = F.min(F.when(F.col("roc_auc").isNotNull(), F.struct((-F.col("roc_auc")).alias("k"), "model_id"))).over(everyone)["model_id"]
     first_auc = F.min(F.struct("model_id", "roc_auc")).over(everyone)["roc_auc"]
     return out.select(
         "model_id",
@@ -129,7 +130,7 @@ def compare(spark: SparkSession, data_dir: str) -> DataFrame:
         "balanced_accuracy",
         "roc_auc",
         (F.col("model_id") == best_bal).alias("best_balanced"),
-        (F.col("model_id") == best_auc).alias("best_auc"),
+        F.coalesce(F.col("model_id") == best_auc, F.lit(False)).alias("best_auc"),
         (F.col("roc_auc") - first_auc).alias("gain_auc"),
     )
 

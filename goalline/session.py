@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or publish tables write under the folder named by the
 session's ``spark.checkpoint.dir``.  On a cluster that folder is shared
-storage configured by the operator; a private one is created only when the
-session has none (local runs and tests).
+storage and has to be configured; only a local session without one gets a
+private folder.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "goall
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a private one only when unset."""
+    """The session's checkpoint folder; a private one only for a local session without any."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="goalline-ckpt-"))
     return sc.getCheckpointDir()
 

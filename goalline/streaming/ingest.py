@@ -74,7 +74,7 @@ def latest_per_match(rows: DataFrame) -> DataFrame:
 
 
 def upsert_results_stream(
-    spark: SparkSession, source_path: str, aliases: DataFrame, out_root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_path: str, aliases: DataFrame, out_root: str, max_files_per_trigger: int = 1000
 ) -> dict:
     """Stream landed result rows into the clean match table; later loads win."""
     rows = (
@@ -121,7 +121,7 @@ API_MATCH_COLUMNS = (
 )
 
 
-def ingest_api_stream(spark: SparkSession, source_path: str, out_root: str, max_files_per_trigger: int = 1) -> dict:
+def ingest_api_stream(spark: SparkSession, source_path: str, out_root: str, max_files_per_trigger: int = 1000) -> dict:
     """Stream landed API responses into the API match table; the latest response wins."""
     responses = (
         spark.readStream.schema(API_RESPONSES_SCHEMA)
@@ -172,7 +172,7 @@ CONFIDENCE_COLUMNS = ("prediction_id", "confidence", "confidence_tier", "predict
 
 
 def score_predictions_stream(
-    spark: SparkSession, source_path: str, registry: DataFrame, out_root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_path: str, registry: DataFrame, out_root: str, max_files_per_trigger: int = 1000
 ) -> str:
     """Append confidence, tier, label and recommendation to predictions as they land.
 
