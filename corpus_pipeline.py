@@ -36,8 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text decoded from them."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decoded_documents(bpe.encoded_documents(docs, ranks), ranks)
+    decoded = bpe.encoded_documents(docs, bpe.read_ranks(), with_decoded=True)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -186,43 +186,62 @@ def _encode_words(ranks: bytes):
     return run
 
 
-_TOKENS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.binary())])
+def decode(ids: np.ndarray, table: dict[int, bytes]) -> bytes:
+    """The bytes of token ids, looked up in the table of token bytes."""
+    return b"".join(map(table.__getitem__, ids.tolist()))
 
 
-def _reassemble(block: pa.Table) -> pa.Table:
+_TOKENS = pa.schema(
+    [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.binary()), ("decoded", pa.binary())]
+)
+
+
+def _reassemble(ranks: bytes, with_decoded: bool):
     """Put the ids of a block's words back in the places of its documents."""
-    rows = sorted(block.to_pylist(), key=lambda r: r["part"])
-    documents, lists = rows[0], rows[1:]
-    if len({r["checksum"] for r in rows}) > 1 or documents["part"] >= 0:
-        raise ValueError("the documents changed between two reads; write them to files first")
-    sizes = np.concatenate([_expand(r["lengths"]) for r in lists]).astype(np.int64) if lists else np.zeros(0, np.int64)
-    ids = np.concatenate([_expand(r["payload"]) for r in lists]) if lists else np.zeros(0, "<u4")
-    starts = np.cumsum(sizes) - sizes
-    positions, at, out, totals = _expand(documents["payload"]), 0, [], []
-    for count in _expand(documents["lengths"]).tolist():
-        own = positions[at : at + count]
-        at += count
-        n = sizes[own]
-        ends = np.cumsum(n)
-        total = int(ends[-1]) if count else 0
-        take = np.arange(total) + np.repeat(starts[own] - ends + n, n)
-        out.append(ids[take].astype("<u4").tobytes())
-        totals.append(total)
-    return pa.Table.from_arrays([pa.array(documents["doc_ids"], pa.int64()), pa.array(totals), pa.array(out)], schema=_TOKENS)
-
-
-def encoded_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` (unsigned 32-bit little-endian) of every whole text."""
+
+    def run(block: pa.Table) -> pa.Table:
+        rows = sorted(block.to_pylist(), key=lambda r: r["part"])
+        documents, lists = rows[0], rows[1:]
+        if len({r["checksum"] for r in rows}) > 1 or documents["part"] >= 0:
+            raise ValueError("the documents changed between two reads; write them to files first")
+        sizes = np.concatenate([np.zeros(0, "<u4"), *(_expand(r["lengths"]) for r in lists)]).astype(np.int64)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(_expand(r["payload"]) for r in lists)])
+        starts = np.cumsum(sizes) - sizes
+        positions, at, out, totals, texts = _expand(documents["payload"]), 0, [], [], []
+        for count in _expand(documents["lengths"]).tolist():
+            own = positions[at : at + count]
+            at += count
+            n = sizes[own]
+            ends = np.cumsum(n)
+            total = int(ends[-1]) if count else 0
+            found = ids[np.arange(total) + np.repeat(starts[own] - ends + n, n)].astype("<u4")
+            out.append(found.tobytes())
+            totals.append(total)
+            if with_decoded:
+                texts.append(decode(found, token_table(ranks)))
+        columns = [pa.array(documents["doc_ids"], pa.int64()), pa.array(totals), pa.array(out)]
+        columns += [pa.array(texts, pa.binary())] * with_decoded
+        return pa.Table.from_arrays(columns, names=_TOKENS.names[: len(columns)])
+
+    return run
+
+
+def encoded_documents(documents: DataFrame, ranks: bytes, with_decoded: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` (unsigned 32-bit little-endian) of every whole text.
+
+    ``with_decoded`` adds ``decoded``, the bytes the ids stand for, in the same pass.
+    """
     parts = min(4096, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = documents.select("doc_id", "text")
     words = texts.mapInArrow(_block_rows(parts, words=True), BLOCKS)
     ids = words.repartition(parts, "part").mapInArrow(_encode_words(ranks), BLOCKS)
     blocks = texts.mapInArrow(_block_rows(parts, words=False), BLOCKS).unionByName(ids)
-    return blocks.groupBy("block").applyInArrow(_reassemble, "doc_id long, n_tokens long, token_ids binary")
+    columns = "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * with_decoded
+    return blocks.groupBy("block").applyInArrow(_reassemble(ranks, with_decoded), columns)
 
 
 def decoded_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add ``decoded``, the bytes of ``token_ids``, from the table of token bytes."""
+    """Add ``decoded`` to stored ``token_ids``."""
     fields = encoded.schema
     schema = encoded.withColumn("decoded", encoded["token_ids"]).schema
 
@@ -230,7 +249,7 @@ def decoded_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
         table = token_table(ranks)
         for batch in batches:
             column = batch.column(fields.fieldNames().index("token_ids"))
-            found = [b"".join(map(table.__getitem__, np.frombuffer(v.as_py() or b"", "<u4").tolist())) for v in column]
+            found = [decode(np.frombuffer(v.as_py() or b"", "<u4"), table) for v in column]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=schema.fieldNames())
 
     return encoded.mapInArrow(run, schema)

@@ -47,8 +47,7 @@ def secrets_found(spark: SparkSession, data: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decoded_documents(bpe.encoded_documents(_table(spark, data, "documents"), ranks), ranks)
+    decoded = bpe.encoded_documents(_table(spark, data, "documents"), bpe.read_ranks(), with_decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -14,7 +14,10 @@ from goalline.llm import bpe, packing
 def test_ids_equal_the_library_and_decode_to_the_text(documents, odd_texts):
     ranks = bpe.read_ranks()
     encode = bpe.encoding(ranks).encode_ordinary
-    rows = bpe.decoded_documents(bpe.encoded_documents(documents(odd_texts), ranks), ranks).collect()
+    encoded = bpe.encoded_documents(documents(odd_texts), ranks, with_decoded=True)
+    rows = encoded.collect()
+    again = bpe.decoded_documents(encoded.drop("decoded"), ranks)
+    assert again.select(encoded.columns).exceptAll(encoded).isEmpty()
     assert sorted(r.doc_id for r in rows) == sorted(odd_texts)
     for row in rows:
         text = odd_texts[row.doc_id] or ""
