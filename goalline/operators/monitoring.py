@@ -344,3 +344,30 @@ def interpolate_knots(x: Column, knots: Column) -> Column:
         .when(x >= last["raw"], last["calibrated"])
         .otherwise(inner)
     )
+
+
+def market_benchmark(settled: DataFrame, odds: DataFrame, recommended: DataFrame) -> DataFrame:
+    """Each model against the closing odds of the same matches, and its bets settled at those odds.
+
+    ``odds`` has ``over_odds`` and ``under_odds`` per (league, fixture_id);
+    matches without both above 1 don't count.  The market's probability is
+    the over side's share of the inverse odds.
+    """
+    from goalline.operators.evaluation import log_loss_term
+
+    rows = settled.join(odds.where("over_odds > 1 and under_odds > 1"), ["league", "fixture_id"])
+    rows = rows.join(recommended.select("prediction_id", "recommendation"), "prediction_id", "left")
+    over, under = 1 / F.col("over_odds"), 1 / F.col("under_odds")
+    side = F.when(F.col("recommendation").startswith("BET: Over"), 1).when(F.col("recommendation").startswith("BET"), 0)
+    stake = F.when(side == 1, F.col("over_odds")).otherwise(F.col("under_odds"))
+    rows = rows.withColumns({"market_p": over / (over + under), "gain": F.when(side == F.col("y"), stake - 1).when(side.isNotNull(), -1.0)})
+    out = rows.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+        F.avg((F.col("market_p") - F.col("y")) ** 2).alias("market_brier"),
+        F.avg(log_loss_term()).alias("log_loss"),
+        F.avg(log_loss_term("market_p")).alias("market_log_loss"),
+        F.count("gain").alias("bets"),
+        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("profit"),
+    )
+    return out.withColumn("yield_rate", F.try_divide("profit", "bets"))

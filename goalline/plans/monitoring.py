@@ -282,3 +282,19 @@ def quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id",
         F.posexplode("v").alias("i", "value"),
     ).select("model_id", ((F.col("i") + 1) / 10.0).alias("q"), "value")
+
+
+def market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a model beat the market?  Odds come from the landed row that each clean match was taken from."""
+    from goalline.plans.etl import validated_rows
+
+    t = Tables(spark, data_dir)
+    line = ["source_file", "line_no", "loaded_at"]
+    kept = validated_rows(t.result_rows, t.team_aliases).where("reject_reason is null").select("league", "fixture_id", *line)
+    landed = spark.read.parquet(f"{data_dir}/result_rows.parquet")
+    number = r"^\s*[0-9]+(\.[0-9]+)?\s*$"
+    odds = landed.select(
+        *line,
+        *[F.when(F.col(c).rlike(number), F.trim(c).cast("double")).alias(n) for c, n in (("AvgO25", "over_odds"), ("AvgU25", "under_odds"))],
+    ).dropDuplicates(line)
+    return mon.market_benchmark(settled_full(spark, data_dir), kept.join(odds, line), recommendations(spark, data_dir))

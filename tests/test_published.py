@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from goalline.operators import monitoring as mon
 from goalline.operators import scoring as sc
 from goalline.plans import jobs, modeling, upcoming
 from goalline.plans.features import all_matches
@@ -77,3 +78,19 @@ def test_models_without_inputs_are_refused(spark):
         upcoming.predictions(spark, sf_dir("sf0.001"), model_id=104)
     with pytest.raises(ValueError, match="needs the feature"):
         upcoming.predictions(spark, sf_dir("sf0.001"), model_id=102)
+
+
+def test_bets_are_settled_at_the_market_odds(spark):
+    settled = spark.createDataFrame(
+        [(1, 7, "A", "x", 0.8, 1), (2, 7, "A", "y", 0.6, 0), (3, 7, "A", "z", 0.3, 0), (4, 8, "A", "x", 0.5, 1)],
+        "prediction_id long, model_id long, league string, fixture_id string, p double, y int",
+    )
+    odds = spark.createDataFrame(
+        [("A", "x", 2.0, 2.0), ("A", "y", 1.5, 3.0), ("A", "z", 1.0, 9.0)],
+        "league string, fixture_id string, over_odds double, under_odds double",
+    )
+    told = spark.createDataFrame([(1, "BET: Over 2.5"), (2, "BET: Over 2.5"), (4, "SKIP")], "prediction_id long, recommendation string")
+    rows = {r.model_id: r for r in mon.market_benchmark(settled, odds, told).collect()}
+    assert (rows[7].rows, rows[7].bets, rows[7].profit, rows[7].yield_rate) == (2, 2, 0.0, 0.0)
+    assert rows[7].brier == pytest.approx(0.2) and rows[7].market_brier == pytest.approx((0.25 + (2 / 3) ** 2) / 2)
+    assert (rows[8].bets, rows[8].profit, rows[8].yield_rate) == (0, 0.0, None)
