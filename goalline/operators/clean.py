@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalline.functions.columns import GOAL_LINES, day_first_date, label_name, strict_int
+from goalline.functions.columns import GOAL_LINES, day_first_date, label_name, strict_int, strip_ws
 from goalline.functions.sizing import small_side
 
 INGEST_ORDER = ("loaded_at", "source_file", "line_no")
@@ -259,3 +259,29 @@ def head_to_head_lookup(matches: DataFrame, last: int = 5) -> DataFrame:
             "away_goals",
         )
     )
+
+
+def merge_sources(csv_matches: DataFrame, api_matches: DataFrame) -> DataFrame:
+    """One row per match of either source, with both sources' scores in ``csv`` and ``api``.
+
+    Matches agree in league, date and both names, trimmed and in lower case.
+    Where a source lists a match several times, its smallest fixture id stands
+    for it.  Both sources are grouped together, so nothing is joined.
+    """
+    row = F.struct("fixture_id", "home_team", "away_team", "home_goals", "away_goals")
+    names = [F.lower(strip_ws("home_team")).alias("__h"), F.lower(strip_ws("away_team")).alias("__a")]
+    rows = [df.select("league", "date", *names, row.alias(side)) for df, side in ((csv_matches, "csv"), (api_matches, "api"))]
+    both = rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy("league", "date", "__h", "__a").agg(F.min("csv").alias("csv"), F.min("api").alias("api"))
+    known = {s: F.col(f"{s}.home_goals").isNotNull() & F.col(f"{s}.away_goals").isNotNull() for s in ("csv", "api")}
+    differ = (F.col("csv.home_goals") != F.col("api.home_goals")) | (F.col("csv.away_goals") != F.col("api.away_goals"))
+    return both.select(
+        "league",
+        "date",
+        *[F.coalesce(f"csv.{c}", f"api.{c}").alias(c) for c in ("home_team", "away_team")],
+        F.when(F.col("api").isNull(), "csv").when(F.col("csv").isNull(), "api").otherwise("both").alias("source"),
+        *[F.col(f"{s}.fixture_id").alias(f"{s}_fixture_id") for s in ("csv", "api")],
+        *[F.when(known["csv"], F.col(f"csv.{c}")).when(known["api"], F.col(f"api.{c}")).alias(c) for c in ("home_goals", "away_goals")],
+        F.coalesce(known["csv"] & known["api"] & differ, F.lit(False)).alias("score_conflict"),
+        "csv",
+        "api",
+    )

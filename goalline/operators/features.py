@@ -527,17 +527,20 @@ V2_TEAM_COLUMNS = tuple(form_columns(RATE_METRICS)) + (
 )
 
 
-def assemble_v2(form: DataFrame, all_matches: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the week, league, ratio, momentum, volatility, context and rest families."""
-    weeks = week_index(form)
+def week_families(weeks: DataFrame) -> DataFrame:
+    """Add baselines, ratios, momentum, volatility and positions among the matches of each ``gameweek``."""
     base = league_baselines(weeks)
     out = weeks.join(small_side(base), ["league", "gameweek"], "left")
     out = momentum(strength_ratios(out))
     out = out.withColumn(
         "combined_volatility", (F.col("home_total_goals_volatility_L5") + F.col("away_total_goals_volatility_L5")) / 2.0
     )
-    out = context_flags(form_positions(out))
-    out = derby_flag(out, cities)
+    return context_flags(form_positions(out))
+
+
+def assemble_v2(form: DataFrame, all_matches: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the week, league, ratio, momentum, volatility, context and rest families."""
+    out = derby_flag(week_families(week_index(form)), cities)
     rest = venue_rest(all_matches.select(*MATCH_KEY, "date", "home_team", "away_team")).select(
         *MATCH_KEY, *VENUE_REST_COLUMNS
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.functions.columns import strip_ws
+from goalline.functions.sizing import small_side
 from goalline.operators import features as fx
 from goalline.operators.models import PublishedModel, over_under
 
@@ -101,6 +102,17 @@ def attach_states(fixtures: DataFrame, states: DataFrame) -> DataFrame:
     return out.withColumns(cols).drop("__home", "__away")
 
 
+def history_spelling(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """Spell both teams as the league's matches do; names are compared trimmed and in lower case."""
+    teams = matches.select("league", F.explode(F.array("home_team", "away_team")).alias("__name"))
+    known = small_side(teams.groupBy("league", name_key("__name").alias("__key")).agg(F.min("__name").alias("__name")))
+    out = fixtures
+    for side in ("home_team", "away_team"):
+        out = out.withColumn("__key", name_key(side)).join(known, ["league", "__key"], "left")
+        out = out.withColumn(side, F.coalesce("__name", side)).drop("__key", "__name")
+    return out
+
+
 def pair_history(matches: DataFrame, last: int = 5) -> DataFrame:
     """Mean goals and over share of each pair's last meetings, with the league mean as default."""
     p = fx.played(matches)

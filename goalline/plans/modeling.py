@@ -24,6 +24,7 @@ from goalline.operators import models as md
 from goalline.operators import selection as sel
 from goalline.plans.features import played_matches, v1_table, v2_table
 from goalline.plans.monitoring import BALANCED_MODEL, PLAIN_MODEL, settled_full
+from goalline.session import checkpointed
 from goalline.sources.tables import Tables
 
 KEYS = ("league", "fixture_id")
@@ -38,14 +39,6 @@ def _v1(spark, data_dir):
     return v1_table(spark, data_dir)
 
 
-def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute a feature table once before several fits read it (a reliable checkpoint)."""
-    from goalline.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return df.checkpoint()
-
-
 def plain_model(spark: SparkSession, data_dir: str) -> md.PublishedModel:
     return md.PublishedModel.load(Tables(spark, data_dir).model_registry, PLAIN_MODEL)
 
@@ -218,7 +211,7 @@ def _score_fitted(df: DataFrame, models: dict, scales: dict, features, line: flo
 
 def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: int = 3) -> DataFrame:
     """Cross-validated weighted Poisson log-likelihood of each ridge strength (best marked)."""
-    v2 = _materialized(spark, v2_table(spark, data_dir))
+    v2 = checkpointed(v2_table(spark, data_dir))
     rows = alpha_scores(v2, _balanced_features(v2), grid, folds_n)
     best = best_alpha(rows)
     return spark.createDataFrame([(a, s, a == best) for a, s in rows], "alpha double, cv_loglik double, selected boolean")
@@ -312,7 +305,7 @@ def balanced_fit(spark: SparkSession, data_dir: str, alpha: float | None = None,
     Returns the coefficient table with the model's alpha, cutoff and
     calibration knots on every row.
     """
-    v2 = _materialized(spark, v2_table(spark, data_dir))
+    v2 = checkpointed(v2_table(spark, data_dir))
     feats = _balanced_features(v2)
     models, _, alpha, cutoff, knots, _ = calibrated_model(v2, feats, alpha, calibration_fraction)
     return spark.createDataFrame(
@@ -361,14 +354,14 @@ def score_trees(model, rows: DataFrame, features) -> DataFrame:
 
 def boosted(spark: SparkSession, data_dir: str, trees: int = 600) -> DataFrame:
     """Boosted trees on V2 features: trained on the first 80% in time, scored on the rest."""
-    v2 = _materialized(spark, sel.temporal_split(v2_table(spark, data_dir)))
+    v2 = checkpointed(sel.temporal_split(v2_table(spark, data_dir)))
     model = fit_trees(v2.where(F.col("split") == "train"), V2_FEATURES, trees)
     return score_trees(model, v2.where(F.col("split") == "test"), V2_FEATURES).select(*KEYS, "date", "y", F.col("p").alias("prob_over"))
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain Poisson fit on V1 and on V2 features over common dates, 80/20 in time."""
-    v1, v2 = _materialized(spark, _v1(spark, data_dir)), _materialized(spark, v2_table(spark, data_dir))
+    v1, v2 = checkpointed(_v1(spark, data_dir)), checkpointed(v2_table(spark, data_dir))
     common = v1.select("date").intersect(v2.select("date"))
     rows = []
     sets = {"v1": (v1, V1_FEATURES), "v2": (v2, V2_FEATURES)}
@@ -421,7 +414,7 @@ def inflation(spark: SparkSession, data_dir: str, v1: DataFrame | None = None) -
 
 
 def feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    v1 = _materialized(spark, _v1(spark, data_dir))
+    v1 = checkpointed(_v1(spark, data_dir))
     vif = inflation(spark, data_dir, v1)
     rho = label_correlations(spark, data_dir, v1).select("feature", "rho")
     j = vif.join(rho, "feature", "full")
@@ -430,7 +423,7 @@ def feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    v1 = _materialized(spark, _v1(spark, data_dir))
+    v1 = checkpointed(_v1(spark, data_dir))
     vif = inflation(spark, data_dir, v1)
     rho = label_correlations(spark, data_dir, v1).select("feature", "rho")
     terms = Tables(spark, data_dir).model_registry.where(F.col("model_id") == PLAIN_MODEL).select(F.inline("terms"))

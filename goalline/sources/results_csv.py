@@ -7,8 +7,15 @@ used for ordering.
 
 from __future__ import annotations
 
+import csv
+import logging
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+log = logging.getLogger(__name__)
 
 # Columns of a results CSV the library keeps; the rest of the file is ignored.
 CSV_KEPT_COLUMNS = ("Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG")
@@ -85,6 +92,36 @@ def read_results_csv(spark: SparkSession, paths, schema: str = CSV_STRING_SCHEMA
     )
 
 
+def read_seasons(spark: SparkSession, root: str, seasons, season_of=season_from_path) -> DataFrame:
+    """All result files of ``seasons`` under ``root``, every cell under its own column name, plus ``season``.
+
+    Files may differ in their columns and in the order of them: files with the
+    same header line are read together.  Cells are strings as written, empty
+    ones NULL.  A season without files is reported and skipped.  ``season_of``
+    takes the season from a file's path.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(root)
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+        .withColumns({"season": season_of(F.col("path")), "n": F.monotonically_increasing_id()})
+        .where(F.col("season").isin(list(seasons)))
+    )
+    headers = lines.groupBy("season", "path").agg(F.min_by("value", F.struct("start", "n")).alias("header"))
+    found = headers.groupBy("header").agg(F.collect_list("path").alias("paths"), F.collect_set("season").alias("seasons")).collect()
+    for season in sorted(set(seasons).difference(*[r.seasons for r in found])):
+        log.warning("season %s has no file", season)
+    frames = []
+    for layout in found:
+        names, files = next(csv.reader([layout.header])), [unquote(p) for p in layout.paths]
+        schema = StructType([StructField(n, StringType()) for n in names])
+        reader = spark.read.schema(schema).options(header=True, multiLine=True, escape='"', lineSep="\n")
+        rows = reader.option("recursiveFileLookup", True).csv(files)
+        cells = [F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")).alias(n) for n in names]
+        frames.append(rows.select(season_of(F.col("_metadata.file_path")).alias("season"), *cells))
+    return union_seasons(frames)
+
+
 def union_seasons(frames) -> DataFrame:
     """UNION ALL of season scans by column name; columns missing in one are NULL."""
     frames = [f for f in frames if f is not None]

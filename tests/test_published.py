@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from goalline.operators import clean
 from goalline.operators import monitoring as mon
 from goalline.operators import scoring as sc
+from goalline.operators.models import PublishedModel
 from goalline.plans import jobs, modeling, upcoming
 from goalline.plans.features import all_matches
-from goalline.session import run_folder
+from goalline.session import checkpointed, run_folder
 from goalline.sources import api, sinks
-from goalline.sources.tables import MODEL_REGISTRY_SCHEMA
+from goalline.sources.tables import MODEL_REGISTRY_SCHEMA, Tables
 from tests.conftest import sf_dir
 
 
@@ -56,7 +61,7 @@ def test_odd_response_bodies(spark):
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return modeling._materialized(spark, modeling.v2_table(spark, sf_dir("sf0.001")))
+    return checkpointed(modeling.v2_table(spark, sf_dir("sf0.001")))
 
 
 @pytest.mark.parametrize("name", ["poisson_opt", "xgb", "ensemble"])
@@ -76,8 +81,65 @@ def test_every_winner_is_published_with_its_card(spark, table, name):
 def test_models_without_inputs_are_refused(spark):
     with pytest.raises(ValueError, match="no terms"):
         upcoming.predictions(spark, sf_dir("sf0.001"), model_id=104)
+    model = PublishedModel.load(Tables(spark, sf_dir("sf0.001")).model_registry, 102)
     with pytest.raises(ValueError, match="needs the feature"):
-        upcoming.predictions(spark, sf_dir("sf0.001"), model_id=102)
+        model.expected_goals(spark.range(1))
+
+
+def test_fixtures_are_scored_from_their_v2_features(spark):
+    folder = sf_dir("sf0.001")
+    model = PublishedModel.load(Tables(spark, folder).model_registry, 102)
+    features = {(r.date, r.home_team): r.asDict() for r in upcoming.upcoming_features(spark, folder).collect()}
+    scored = upcoming.predictions(spark, folder, model_id=102).collect()
+    assert len(scored) == len(features) > 0
+    for row in scored:
+        x = features[row.date, row.home_team] | {"goals_momentum": 0.0}
+        eta = model.intercepts["home"] + sum(t["coef_home"] * (x[t["feature"]] - t["center"]) / t["scale"] for t in model.terms)
+        assert row.expected_home_goals == pytest.approx(math.exp(eta))
+
+
+def _matches(spark, rows):
+    named = [(f"{d}_{h}_{a}", "L", date.fromisoformat(d), h, a, x, y) for d, h, a, x, y in rows]
+    schema = "fixture_id string, league string, date date, home_team string, away_team string, home_goals int, away_goals int"
+    return spark.createDataFrame(named, schema)
+
+
+def test_upcoming_match_from_a_short_history(spark):
+    history = [("2025-01-01", "A", "B", 3, 1), ("2025-01-08", "B", "A", 0, 2), ("2025-01-15", "A", "C", 1, 1), ("2025-02-03", "A", "B", None, None)]
+    # the first fixture is listed twice and has landed without a score; the second follows it
+    listed = [("k1", "L", "2025-02-03", "A", "B"), ("k1", "L", "2025-02-03", "A", "B"), ("k2", "L", "2025-02-08", "A", "C")]
+    fixtures = spark.createDataFrame(listed, "upcoming_key string, league string, date string, home_team string, away_team string")
+    cities = spark.createDataFrame([("A", "X"), ("B", "X"), ("C", "Y")], "team string, city string")
+    out = upcoming.v2_inputs(fixtures.withColumn("date", F.col("date").cast("date")), _matches(spark, history), cities)
+    first, second = out.orderBy("upcoming_key").collect()
+    assert (first.home_goals_scored_L3, first.away_goals_scored_L3, first.home_points_L10) == (2.0, 0.5, 7)
+    assert (first.home_days_rest, first.any_rest.home_days_rest, first.any_rest.away_days_rest) == (19, 19, 26)
+    assert (first.is_derby, second.is_derby, second.home_days_rest, second.home_goals_scored_L5) == (1, 0, 5, 2.0)
+
+
+def test_matches_of_two_sources_are_merged(spark):
+    landed = _matches(spark, [("2025-01-01", "A", "B", 3, 1), ("2025-01-02", "C", "D", None, 1), ("2025-01-03", "E", "F", 0, 0)])
+    fetched = _matches(spark, [("2025-01-01", " a", "B ", 3, 2), ("2025-01-02", "C", "D", 2, 1), ("2025-01-04", "G", "H", None, None)])
+    rows = {r.date.day: r for r in clean.merge_sources(landed, fetched).collect()}
+    assert {d: (r.source, r.home_team, r.home_goals, r.away_goals, r.score_conflict) for d, r in rows.items()} == {
+        1: ("both", "A", 3, 1, True),
+        2: ("both", "C", 2, 1, False),
+        3: ("csv", "E", 0, 0, False),
+        4: ("api", "G", None, None, False),
+    }
+
+
+def test_drift_is_the_same_both_ways(spark):
+    before = spark.range(100).selectExpr("double(id) as a", "1.0 as b", "if(id < 20, id, null) as c")
+    after = spark.range(40).selectExpr("double(id + 50) as a", "1.0 as b", "id as c")
+    there = {r.feature: r for r in upcoming.drift_report(before, after, ["a", "b", "c"]).collect()}
+    back = {r.feature: r for r in upcoming.drift_report(after, before, ["a", "b", "c"]).collect()}
+    assert {f: (r.n_before, r.n_after, r.ks, r.action) for f, r in there.items()} == {
+        "a": (100, 40, 0.5, "retrain"),
+        "b": (100, 40, 0.0, "ok"),
+        "c": (20, 40, None, None),
+    }
+    assert all(back[f].ks == there[f].ks for f in there)
 
 
 def test_bets_are_settled_at_the_market_odds(spark):
