@@ -74,6 +74,19 @@ def test_near_duplicates_match_brute_force(documents, odd_texts):
     assert {i: found[i] for i in odd_texts} == {i: 6 if i == 7 else i for i in odd_texts}
 
 
+def test_many_edited_copies_are_one_group(documents):
+    original = prose(7, 200).split()
+    texts = {1000: " ".join(original)}
+    for i in [*range(1000), *range(1001, 2001)]:
+        rng, words = random.Random(i), original.copy()
+        for k in range(4):
+            words[rng.randrange(50 * k + 5, 50 * k + 45)] = f"new{i}x{k}"
+        texts[i] = " ".join(words)
+    assert jaccard(texts[0], texts[1000]) >= 0.8 > jaccard(texts[0], texts[1])
+    found = near_duplicates.duplicate_groups(documents(texts)).collect()
+    assert len(found) == 2001 and {r.group_id for r in found} == {0}
+
+
 def test_one_document_of_each_group_stays(documents, odd_texts):
     table = documents(odd_texts)
     kept = near_duplicates.without_near_duplicates(table)
