@@ -51,6 +51,8 @@ LEFT_OUT_NAMES = frozenset(
     "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 NEVER_LEFT_OUT = frozenset("html body main article".split())
+# Names that start so tell what a wrapper has around its text, as in "with-sidebar".
+STATES = frozenset("with without has have no is not show hide".split())
 PATH_LEVELS = 8
 
 
@@ -65,10 +67,11 @@ class Page:
 
 
 def _named(attributes: str) -> tuple[str, set[str]]:
-    """The first class (or the id) without numbers, and all words of class, id and role."""
+    """The first class (or the id) without numbers, and the outer words of each class, id and role."""
     found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)}
     first = (found.get("class") or found.get("id") or "").split()
-    words = set(re.split(r"[^a-z]+", " ".join(found.values()).lower()))
+    names = [re.findall("[a-z]+", name) for name in " ".join(found.values()).lower().split()]
+    words = {w for name in names if name and name[0] not in STATES for w in (name[0], name[-1])}
     return re.sub(r"\d+", "#", first[0].lower()) if first else "", words
 
 
@@ -102,6 +105,7 @@ def read_page(source: str) -> Page:
             if open_tags["a"]:
                 links += len(text)
 
+    doubted: list[int] = []
     at = 0
     for found in _MARKUP.finditer(source):
         add(source[at : found.start()])
@@ -133,23 +137,61 @@ def read_page(source: str) -> Page:
         name, words = _named(found[4]) if found[4].strip(" /") else ("", set())
         _, parent, out = stack[-1]
         inside = open_tags["article"] or open_tags["main"]
-        out = out or (
-            tag not in NEVER_LEFT_OUT
-            and (tag in LEFT_OUT or tag == "header" and not inside or not words.isdisjoint(LEFT_OUT_NAMES))
-        )
+        named = tag not in NEVER_LEFT_OUT and (tag == "form" or not words.isdisjoint(LEFT_OUT_NAMES))
+        out = out or tag in LEFT_OUT and tag != "form" or tag == "header" and not inside or named and tag in INLINE
         element = parent
         if tag not in INLINE:
             element = len(page.parents)
             page.parents.append(parent)
             page.paths.append((*page.paths[parent][1 - PATH_LEVELS :], f"{tag}.{name}" if name else tag))
             page.tags.append(tag)
+            if named and not out:
+                doubted.append(element)
         stack.append((tag, element, out))
         open_tags[tag] += 1
     add(source[at:])
     flush()
+    if doubted:
+        _leave_out(page, doubted)
     return page
 
 
+def _text_sizes(page: Page) -> list[int]:
+    """Characters outside links in every element."""
+    size = [0] * len(page.parents)
+    for element, text, links in page.blocks:
+        size[element] += max(0, len(text) - links)
+    for element in range(len(size) - 1, 0, -1):
+        size[page.parents[element]] += size[element]
+    return size
+
+
+def _leave_out(page: Page, doubted: list[int]) -> None:
+    """Drop the text of these elements.
+
+    Those that hold an article stay if there is none elsewhere; on pages without articles, those with most text.
+    """
+    size = _text_sizes(page)
+    within = [False] * len(size)
+    for element in doubted:
+        within[element] = True
+    for element in range(1, len(size)):
+        within[element] = within[element] or within[page.parents[element]]
+    articles = [int(tag in ("article", "main")) for tag in page.tags]
+    elsewhere = any(a and not w for a, w in zip(articles, within))
+    for element in range(len(size) - 1, 0, -1):
+        articles[page.parents[element]] += articles[element]
+    out = [False] * len(size)
+    for element in doubted:
+        if articles[0]:
+            out[element] = elsewhere or not articles[element]
+        else:
+            out[element] = 2 * size[element] <= size[0]
+    for element in range(1, len(out)):
+        out[element] = out[element] or out[page.parents[element]]
+    page.blocks = [block for block in page.blocks if not out[block[0]]]
+
+
 def main_container(page: Page) -> int:
     """The deepest container with more than half of the page's text outside links."""
     size = [0] * len(page.parents)

@@ -52,3 +52,10 @@ def test_a_short_page_follows_its_host():
     path = "/".join(html_text.read_page(long).paths[html_text.main_container(html_text.read_page(long))])
     assert path == "article"
     assert html_text.text_at(html_text.read_page(short), path) == "Hi."
+
+
+def test_wrappers_named_after_what_surrounds_the_text_are_kept():
+    for wrapper in ("div class='content with-sidebar'", "div class=has-comments", "div class=sidebar-layout", "form"):
+        for inner in ("article", "div"):
+            page = html_text.read_page(f"<{wrapper}><{inner}><p>{prose(1, 40)}</{inner}><div class=sidebar><p>no</div></div>")
+            assert html_text.text_at(page, None) == prose(1, 40)
