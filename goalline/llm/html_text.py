@@ -193,15 +193,24 @@ def _leave_out(page: Page, doubted: list[int]) -> None:
 
 
 def main_container(page: Page) -> int:
-    """The deepest container with more than half of the page's text outside links."""
-    size = [0] * len(page.parents)
+    """The deepest container with more than half of the page's text outside links, but none inside an article.
+
+    A step inwards leaves no article behind and, where there is none, no headings or running text.
+    """
+    size = _text_sizes(page)
+    articles = [int(tag in ("article", "main")) for tag in page.tags]
+    running = [0] * len(size)
     for element, text, links in page.blocks:
-        size[element] += max(0, len(text) - links)
+        running[element] += page.tags[element] in TEXT_BLOCKS and 2 * links < len(text)
     for element in range(len(size) - 1, 0, -1):
-        size[page.parents[element]] += size[element]
+        articles[page.parents[element]] += articles[element]
+        running[page.parents[element]] += running[element]
     best = 0
     for element in range(1, len(size)):
-        if page.parents[element] == best and 2 * size[element] > size[0] and page.tags[element] not in TEXT_BLOCKS:
+        if page.parents[element] != best or page.tags[best] in ("article", "main"):
+            continue
+        whole = articles[element] == articles[best] if articles[best] else running[element] == running[best]
+        if whole and 2 * size[element] > size[0] and page.tags[element] not in TEXT_BLOCKS:
             best = element
     return best
 

@@ -59,3 +59,12 @@ def test_wrappers_named_after_what_surrounds_the_text_are_kept():
         for inner in ("article", "div"):
             page = html_text.read_page(f"<{wrapper}><{inner}><p>{prose(1, 40)}</{inner}><div class=sidebar><p>no</div></div>")
             assert html_text.text_at(page, None) == prose(1, 40)
+
+
+def test_headings_and_sections_beside_the_longest_part_stay():
+    long, short = prose(1, 60), prose(2, 20)
+    for source in (
+        f"<article><h1>Head</h1><p>{short}</p><div class=body><p>{long}</div></article>",
+        f"<div><h1>Head</h1><section><p>{short}</section><section><p>{long}</section></div>",
+    ):
+        assert html_text.text_at(html_text.read_page(source), None) == f"Head {short} {long}"
