@@ -140,18 +140,15 @@ def text_candidates(text: str) -> list[Candidate]:
 def links(found: list[Candidate]) -> list[tuple[int, int, int]]:
     """Linked candidates: type 0 next to each other, type 1 the same thing further on.
 
-    Equal candidates are linked to one of them, the first found by pattern if any is.
-    So links grow with the text, not with its square, and evidence has a short way.
+    Equal candidates form a chain, so links grow with the text, not with its square.
     """
-    out, centres = [], {}
-    for i, c in enumerate(found):
-        if c.key not in centres or c.known >= 0 > found[centres[c.key]].known:
-            centres[c.key] = i
+    out, last = [], {}
     for i, c in enumerate(found):
         if i and c.start - found[i - 1].end <= NEIGHBOUR_CHARS:
             out.append((i - 1, i, 0))
-        if centres[c.key] != i:
-            out.append((centres[c.key], i, 1))
+        if c.key in last:
+            out.append((last[c.key], i, 1))
+        last[c.key] = i
     return out
 
 

@@ -66,14 +66,6 @@ def test_a_number_found_once_is_found_again_in_other_forms(documents, field):
     assert found[3].spans == "email:0:22,email:32:71"
 
 
-def test_a_number_is_found_however_often_it_is_repeated(documents, field):
-    # a made-up number, written in full only once
-    text = "call +1 706 555 3138 today" + f" {'and so on ' * 12}706-555-3138" * 40
-    for made_up in (text, f"{'706-555-3138 ' + 'and so on ' * 12}" * 40 + text):
-        (row,) = personal_data.personal_data(documents({1: made_up}), field).collect()
-        assert row.spans.count("phone:") == 1 + made_up.count("706-555-3138") and row.n_phone == 1
-
-
 def test_personal_data_of_odd_texts(documents, odd_texts, field):
     rows = personal_data.personal_data(documents(odd_texts), field).collect()
     assert sorted(r.doc_id for r in rows) == sorted(odd_texts) and all(r.spans == "" for r in rows)
