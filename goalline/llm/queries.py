@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.llm import bpe, decontamination, html_text, near_duplicates, packing, personal_data, quality, secrets, warc
+from goalline.llm import (
+    bpe,
+    centroids,
+    decontamination,
+    html_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    piece_bpe,
+    prefix_trie,
+    quality,
+    secrets,
+    warc,
+)
 
 
 def _table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -62,3 +75,20 @@ def personal_data_found(spark: SparkSession, data: str) -> DataFrame:
     """Personal data in every document, by place."""
     documents = _table(spark, data, "documents")
     return personal_data.personal_data(documents, personal_data.fit_field(documents))
+
+
+def piece_digests(spark: SparkSession, data: str) -> DataFrame:
+    """Piece counts of all documents, with digests of the ids and of the text decoded from them."""
+    encoded = piece_bpe.encoded_documents(_table(spark, data, "documents"), piece_bpe.read_model(), with_decoded=True)
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return encoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia of the clusters."""
+    return centroids.described(centroids.clustered(_table(spark, data, "embeddings")))
+
+
+def conversation_nodes(spark: SparkSession, data: str) -> DataFrame:
+    """Beginnings that conversations share, with the words that processing them once would save."""
+    return prefix_trie.prefix_nodes(_table(spark, data, "conversations"))
