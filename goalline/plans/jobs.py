@@ -8,18 +8,19 @@ table read back from what it wrote.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalline.operators import evaluation as ev
 from goalline.operators import features as fx
-from goalline.operators import models as md
+from goalline.operators import goal_models as gm
 from goalline.operators import monitoring as mon
 from goalline.operators import selection as sel
-from goalline.plans import ingest, modeling, monitoring
+from goalline.plans import ingest, modeling, monitoring, upcoming
 from goalline.plans.etl import read_clean_table, run_etl
-from goalline.session import run_folder
+from goalline.session import checkpointed, run_folder
 from goalline.sources import sinks
 from goalline.sources.tables import MODEL_REGISTRY_SCHEMA, Tables
 
@@ -32,16 +33,19 @@ def _clean_published(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return read_clean_table(spark, paths["matches"])
 
 
-def training_table(spark: SparkSession, data_dir: str, version: str = "1") -> DataFrame:
-    """Clean matches to the V1 table, published as a version with a latest copy, CSV and manifest."""
+def training_table(spark: SparkSession, data_dir: str, version: str = "1", root: str | None = None) -> DataFrame:
+    """Clean matches to the V1 table, published as a version with a latest copy, CSV and manifest.
+
+    Runs that are given the same ``root`` publish their versions side by side in its
+    dataset ``features_v1``; without it, the run has a root of its own.
+    """
     out = run_folder(spark, "build_training_table")
-    matches = _clean_published(spark, data_dir, out)
-    v1 = fx.features_v1(matches)
-    root = f"{out}/datasets/features_v1"
-    sinks.write_version(v1, root, version)
-    latest = sinks.read_version(spark, root)
-    latest_path = f"{out}/datasets/features_v1_latest"
-    sinks.write_with_manifest(latest, latest_path, source=f"features_v1 version {sinks.latest_version(spark, root)}")
+    root = root or f"{out}/datasets"
+    v1 = fx.features_v1(_clean_published(spark, data_dir, out))
+    sinks.write_version(v1, f"{root}/features_v1", version)
+    latest = sinks.read_version(spark, f"{root}/features_v1")
+    latest_path = f"{out}/features_v1_latest"
+    sinks.write_with_manifest(latest, latest_path, source=f"features_v1 version {sinks.latest_version(spark, f'{root}/features_v1')}")
     sinks.write_table(spark.read.parquet(latest_path), f"{out}/exports/features_v1_csv", fmt="csv")
     sinks.write_table(ingest.league_summary(spark, data_dir).coalesce(1), f"{out}/logs/dataset_summary")
     sinks.write_table(ingest.missing_columns(spark, data_dir), f"{out}/logs/missing_report")
@@ -63,33 +67,7 @@ def features_v2_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-# ------------------------------------------------------------------ model cards
-
-
-def model_card(spark: SparkSession, model_id: int, name: str, version: str, models: dict, scales: dict, features,
-               cutoff: float = 0.5, line: float = 2.5, alpha: float | None = None, calibration=None, cv=None) -> DataFrame:
-    """A registry row describing a fitted two-sided model (every stage needed to score)."""
-    terms = []
-    for i, f in enumerate(features):
-        center, scale = scales[f]
-        terms.append(
-            (f, float(center), float(scale), float(models["home"].coefficients[i]), float(models["away"].coefficients[i]))
-        )
-    row = (
-        int(model_id),
-        name,
-        version,
-        datetime.now(timezone.utc).replace(tzinfo=None),
-        float(line),
-        float(cutoff),
-        alpha,
-        float(models["home"].intercept),
-        float(models["away"].intercept),
-        terms,
-        calibration,
-        cv,
-    )
-    return spark.createDataFrame([row], MODEL_REGISTRY_SCHEMA)
+# ------------------------------------------------------------------ model training
 
 
 def trained_model(spark: SparkSession, data_dir: str, model_id: int = 201, k: int = 5) -> DataFrame:
@@ -98,22 +76,18 @@ def trained_model(spark: SparkSession, data_dir: str, model_id: int = 201, k: in
     v1 = modeling.v1_table(spark, data_dir)
     v1.write.mode("overwrite").parquet(f"{out}/training_rows")
     rows = spark.read.parquet(f"{out}/training_rows")
-    models, scales = md.fit_two_sides(rows, md.PLAIN_FEATURES)
-    cv = modeling.cross_validated(spark, data_dir, k=k, v1=rows)
-    cv.write.mode("overwrite").parquet(f"{out}/cross_validation")
+    model = gm.PlainPoisson().fit(rows)
+    modeling.validated_on_folds(rows, gm.PlainPoisson(), k).write.parquet(f"{out}/cross_validation")
     # the card holds the means over the held-out folds
     figures = ("accuracy", "over_rate", "balanced_accuracy", "specificity", "recall")
     cvm = spark.read.parquet(f"{out}/cross_validation").agg(*[F.avg(c).alias(c) for c in figures]).first()
-    scored = modeling._score_fitted(rows, models, scales, md.PLAIN_FEATURES)
-    cv_struct = (100.0 * (cvm["over_rate"] or 0.0), *(float(cvm[c] or 0.0) for c in figures[2:]))
+    cv = (100.0 * (cvm["over_rate"] or 0.0), *(float(cvm[c] or 0.0) for c in figures[2:]))
     version = f"1.{int(datetime.now(timezone.utc).timestamp())}"
-    card = model_card(spark, model_id, "poisson", version, models, scales, md.PLAIN_FEATURES, cv=cv_struct)
-    card.write.mode("overwrite").parquet(f"{out}/model_card")
-    ev.classification_metrics(scored.withColumn("model_id", F.lit(model_id))).write.mode("overwrite").parquet(
-        f"{out}/training_metrics"
-    )
+    model = model.with_card(model_id=model_id, version=version, cv=cv)
+    ev.classification_metrics(gm.judged(model, rows)).write.parquet(f"{out}/training_metrics")
+    model.export(f"{out}/model")
     sinks.write_manifest(spark, out, {"model_id": model_id, "version": version, "cv_mean_accuracy": cvm["accuracy"]})
-    return spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(f"{out}/model_card")
+    return spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(f"{out}/model/card")
 
 
 # ------------------------------------------------------------------ cutoff tuning
@@ -209,59 +183,29 @@ TOURNAMENT_SCHEMA = (
 )
 
 
-def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = False, trees: int = 600) -> DataFrame:
-    """Five candidates compared on expanding time folds; the winner is refit on all rows.
+def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = False, trees: int = gm.TREES) -> DataFrame:
+    """Five candidates compared on expanding time folds; the winner is refit on all rows and exported.
 
-    Candidates: plain Poisson at 0.5, plain Poisson at its training Youden
-    cutoff, calibrated class-weighted ridge Poisson at its own cutoff, boosted trees at
-    0.5, and their 0.6/0.4 blend at the balanced cutoff.  Models whose mean
-    specificity reaches 0.5 are preferred; then the best balanced accuracy,
-    then specificity.  ``quick`` evaluates the last fold only.
+    Every choice that fitting makes, such as the ridge strength and the cutoffs, is made
+    on the training rows of each fold.  Models whose mean specificity reaches 0.5 are
+    preferred; then the best balanced accuracy, then specificity.  ``quick`` evaluates
+    the last fold only.
     """
     out = run_folder(spark, "retrain_model_tournament")
-    v2 = sel.assign_folds(modeling.v2_table(spark, data_dir), k=k)
-    v2.write.mode("overwrite").parquet(f"{out}/folds")
+    sel.assign_folds(modeling.v2_table(spark, data_dir), k=k).write.parquet(f"{out}/folds")
     table = spark.read.parquet(f"{out}/folds")
-    balanced = modeling._balanced_features(table)
-    alpha = modeling.best_alpha(modeling.alpha_scores(table, balanced))
-    fold_ids = [k] if quick else list(range(1, k + 1))
+    starts = table.where("test_fold is not null").groupBy("test_fold").agg(F.min("position").alias("start")).collect()
     rows = []
-    for i in fold_ids:
-        start = table.where(F.col("test_fold") == i).agg(F.min("position")).first()[0]
-        if start is None:
-            continue
-        train, test = table.where(F.col("position") < start), table.where(F.col("test_fold") == i)
-        plain, ps = md.fit_two_sides(train, md.PLAIN_FEATURES)
-        bal, bs, _, bal_cut, knots, _ = modeling.calibrated_model(train, balanced, alpha)
-        tag = F.lit(1)
-        p_train = modeling._score_fitted(train, plain, ps, md.PLAIN_FEATURES).withColumn("model_id", tag)
-        opt_cut = ev.youden_cutoff(p_train).first()["cutoff"]
-        p_test = modeling._score_fitted(test, plain, ps, md.PLAIN_FEATURES).select("league", "fixture_id", "p", "y")
-        b_test = modeling._score_fitted(test, bal, bs, balanced)
-        points = F.array(*[F.struct(F.lit(r).alias("raw"), F.lit(c).alias("calibrated")) for r, c in knots])
-        b_test = b_test.select("league", "fixture_id", mon.interpolate_knots(F.col("p"), points).alias("p"), "y")
-        g_test = modeling.score_trees(modeling.fit_trees(train, modeling.V2_FEATURES, trees), test, modeling.V2_FEATURES)
-        blend = b_test.alias("b").join(g_test.alias("g"), ["league", "fixture_id"]).select(
-            "league", "fixture_id", (0.6 * F.col("b.p") + 0.4 * F.col("g.p")).alias("p"), F.col("b.y").alias("y")
-        )
-        candidates = {
-            "poisson": (p_test, 0.5),
-            "poisson_opt": (p_test, opt_cut),
-            "poisson_balanced": (b_test, bal_cut),
-            "xgb": (g_test, 0.5),
-            "ensemble": (blend, bal_cut),
-        }
-        for name, (scored, cut) in candidates.items():
-            c = ev.confusion_at(scored.withColumn("model_id", F.lit(1)), (F.col("p") >= cut).cast("int")).first()
-            rows.append((name, i, float(cut), c["sensitivity"], c["specificity"], c["balanced_accuracy"], c["predicted_over_rate"]))
+    for fold in sorted(starts)[-1:] if quick else sorted(starts):
+        test = table.where(F.col("test_fold") == fold.test_fold)
+        for name, model in gm.fitted_candidates(table.where(F.col("position") < fold.start), trees).items():
+            cut = model.card.cutoff
+            c = ev.confusion_at(gm.judged(model, test), (F.col("p") >= cut).cast("int")).first()
+            figures = (c["sensitivity"], c["specificity"], c["balanced_accuracy"], c["predicted_over_rate"])
+            rows.append((name, fold.test_fold, float(cut), *figures))
     per_fold = spark.createDataFrame([r + (False,) for r in rows], TOURNAMENT_SCHEMA)
-    means = per_fold.groupBy("model_name").agg(
-        F.avg("balanced_accuracy").alias("balanced_accuracy"),
-        F.avg("specificity").alias("specificity"),
-        F.avg("sensitivity").alias("sensitivity"),
-        F.avg("over_rate").alias("over_rate"),
-        F.avg("cutoff").alias("cutoff"),
-    ).collect()
+    figures = ("balanced_accuracy", "specificity", "sensitivity", "over_rate", "cutoff")
+    means = per_fold.groupBy("model_name").agg(*[F.avg(c).alias(c) for c in figures]).collect()
     pool = [m for m in means if (m["specificity"] or 0) >= 0.5] or means
     winner = sorted(pool, key=lambda m: (-(m["balanced_accuracy"] or 0), -(m["specificity"] or 0), m["model_name"]))[0]
     summary = [
@@ -269,32 +213,33 @@ def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = Fal
          m["model_name"] == winner["model_name"])
         for m in means
     ]
-    result = per_fold.unionByName(spark.createDataFrame(summary, TOURNAMENT_SCHEMA))
-    result.write.mode("overwrite").parquet(f"{out}/results")
+    per_fold.unionByName(spark.createDataFrame(summary, TOURNAMENT_SCHEMA)).write.parquet(f"{out}/results")
     cv = (100.0 * (winner["over_rate"] or 0.0), *(winner[c] or 0.0 for c in ("balanced_accuracy", "specificity", "sensitivity")))
-    refit_winner(spark, table, winner["model_name"], float(winner["cutoff"]), balanced, trees, out, alpha, cv)
+    model = gm.fitted_candidates(table, trees)[winner["model_name"]]
+    model.with_card(model_id=301, version="production", cutoff=float(winner["cutoff"]), cv=cv).export(f"{out}/production")
     return spark.read.parquet(f"{out}/results")
 
 
-def refit_winner(
-    spark: SparkSession, table: DataFrame, name: str, cutoff: float, balanced, trees: int, out: str, alpha: float, cv=None
-) -> None:
-    """Refit the winning candidate on every row and store all it needs for production.
+# ------------------------------------------------------------------ exported models
 
-    Every winner gets a card with its cutoff and cross-validated figures; trees
-    and the ensemble's trees are stored beside it.
-    """
-    if name in ("poisson", "poisson_opt"):
-        models, scales = md.fit_two_sides(table, md.PLAIN_FEATURES)
-        card = model_card(spark, 301, name, "production", models, scales, md.PLAIN_FEATURES, cutoff=cutoff, cv=cv)
-    elif name == "xgb":
-        row = (301, name, "production", datetime.now(timezone.utc).replace(tzinfo=None), 2.5, cutoff, *[None] * 5, cv)
-        card = spark.createDataFrame([row], MODEL_REGISTRY_SCHEMA)
-    else:
-        models, scales, alpha, _, knots, _ = modeling.calibrated_model(table, balanced, alpha)
-        card = model_card(
-            spark, 301, name, "production", models, scales, balanced, cutoff=cutoff, alpha=alpha, calibration=knots, cv=cv
-        )
-    card.write.mode("overwrite").parquet(f"{out}/production_card")
-    if name in ("xgb", "ensemble"):
-        modeling.fit_trees(table, modeling.V2_FEATURES, trees).write().overwrite().save(f"{out}/production_trees")
+
+def exported_model_scores(table: DataFrame, fixtures: DataFrame, out: str, trees: int = gm.TREES) -> DataFrame:
+    """Fit the five candidates on ``table``, export and load each, and score ``fixtures`` with both copies."""
+    spark, key = table.sparkSession, ["league", "date", "home_team", "away_team"]
+    scores = []
+    for name, fitted in gm.fitted_candidates(table, trees).items():
+        fitted.export(f"{out}/{name}")
+        loaded = gm.load_goal_model(spark, f"{out}/{name}")
+        # the fitted model's probability stays in the table that the loaded one scores
+        before = fitted.transform(fixtures).withColumnRenamed("prob_over", "prob_fitted")
+        after = loaded.transform(before).withColumns({"model": F.lit(name), "cutoff": F.lit(loaded.card.cutoff)})
+        goals = ("expected_home_goals", "expected_away_goals")
+        scores.append(after.select("model", *key, "prob_fitted", "prob_over", "cutoff", "prediction", *goals))
+    return reduce(DataFrame.unionByName, scores)
+
+
+def exported_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upcoming fixtures, scored by every candidate as fitted and as loaded from its export."""
+    table = checkpointed(modeling.v2_table(spark, data_dir))
+    fixtures = upcoming.upcoming_features(spark, data_dir).dropDuplicates(["league", "date", "home_team", "away_team"])
+    return exported_model_scores(table, checkpointed(fixtures), run_folder(spark, "exported_models"))

@@ -7,19 +7,21 @@ matrices come back to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goalline.functions.columns import finite_or, finite_or_null
+from goalline.functions.columns import finite_or_null
 from goalline.functions.linear import gram_matrix
+from goalline.functions.parallel import concurrently
 from goalline.functions.ranking import exact_quantiles, real_bucket
 from goalline.functions.sizing import small_side
 from goalline.operators import diagnostics as dg
 from goalline.operators import evaluation as ev
 from goalline.operators import features as fx
+from goalline.operators import goal_models as gm
 from goalline.operators import models as md
 from goalline.operators import selection as sel
 from goalline.plans.features import played_matches, v1_table, v2_table
@@ -31,9 +33,6 @@ KEYS = ("league", "fixture_id")
 V1_FEATURES = list(fx.V1_FEATURES)
 V2_FEATURES = list(fx.V2_FEATURES)
 
-# Ridge strengths tried for the balanced model.
-RIDGE_GRID = (0.0, 1e-8, 1e-6, 1e-4, 1e-2, 1e-1)
-
 
 def _v1(spark, data_dir):
     return v1_table(spark, data_dir)
@@ -145,171 +144,59 @@ def poisson_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.join(F.broadcast(chi), "side")
 
 
-def cross_validated(
-    spark: SparkSession, data_dir: str, k: int = 5, features=md.PLAIN_FEATURES, v1: DataFrame | None = None
-) -> DataFrame:
-    """Refit the plain model on each expanding time fold; metrics and sizes per fold.
+FOLD_SCHEMA = (
+    "fold int, train_rows bigint, test_rows bigint, accuracy double, precision double, recall double, f1 double, "
+    "log_loss double, brier double, roc_auc double, calibration_error double, over_rate double, specificity double, balanced_accuracy double"
+)
+
+
+def validated_on_folds(table: DataFrame, estimator: Estimator, k: int = 5) -> DataFrame:
+    """Fit ``estimator`` on each expanding time fold of a feature table; metrics and sizes per fold.
 
-    The fold table is written once to the checkpoint folder (a lineage cut), so
-    every fit reads the same rows.
+    The fold table is written once, so every fit reads the same rows.
     """
-    from goalline.session import run_folder
+    table = checkpointed(sel.assign_folds(table, k=k))
+    starts = table.where("test_fold is not null").groupBy("test_fold").agg(F.min("position").alias("start")).collect()
 
-    v1 = sel.assign_folds(_v1(spark, data_dir) if v1 is None else v1, k=k)
-    path = run_folder(spark, "cross_validate") + "/folds"
-    v1.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    rows = []
-    for i in range(1, k + 1):
-        test_start = table.where(F.col("test_fold") == i).agg(F.min("position")).first()[0]
-        if test_start is None:
-            continue
-        train = table.where(F.col("position") < test_start)
-        test = table.where(F.col("test_fold") == i)
-        models, scales = md.fit_two_sides(train, features)
-        scored = _score_fitted(test, models, scales, features)
-        scored = scored.withColumn("model_id", F.lit(i))
+    def fold(number: int, start: int) -> tuple:
+        train = table.where(F.col("position") < start)
+        model = estimator.fit(train)
+        scored = checkpointed(gm.judged(model, table.where(F.col("test_fold") == number)))
         m = ev.classification_metrics(scored, by=["model_id"]).first()
-        c = ev.confusion_at(scored, (F.col("p") >= 0.5).cast("int")).first()
-        rows.append(
-            (
-                i,
-                int(train.count()),
-                int(m["rows"]),
-                float(m["accuracy"]),
-                float(m["precision"]),
-                float(m["recall"]),
-                float(m["f1"]),
-                float(m["log_loss"]),
-                float(m["brier"]),
-                None if m["roc_auc"] is None else float(m["roc_auc"]),
-                float(m["calibration_error"]),
-                c["predicted_over_rate"],
-                c["specificity"],
-                c["balanced_accuracy"],
-            )
-        )
-    return spark.createDataFrame(
-        rows,
-        "fold int, train_rows bigint, test_rows bigint, accuracy double, precision double, recall double, f1 double, "
-        "log_loss double, brier double, roc_auc double, calibration_error double, over_rate double, specificity double, balanced_accuracy double",
-    )
+        c = ev.confusion_at(scored, (F.col("p") >= model.card.cutoff).cast("int")).first()
+        names = ("accuracy", "precision", "recall", "f1", "log_loss", "brier", "roc_auc", "calibration_error")
+        figures = [None if m[n] is None else float(m[n]) for n in names]
+        return (number, start, int(m["rows"]), *figures, c["predicted_over_rate"], c["specificity"], c["balanced_accuracy"])
+
+    rows = concurrently([lambda s=s: fold(s.test_fold, s.start) for s in sorted(starts)])
+    return table.sparkSession.createDataFrame(rows, FOLD_SCHEMA)
 
 
-def _score_fitted(df: DataFrame, models: dict, scales: dict, features, line: float = 2.5) -> DataFrame:
-    """p and y for rows scored with freshly fitted models (coefficients as column expressions)."""
-    cols = {}
-    for s, m in models.items():
-        eta = F.lit(float(m.intercept))
-        for f, c in zip(features, m.coefficients.toArray()):
-            mean, sd = scales[f]
-            eta = eta + F.lit(float(c)) * (finite_or(F.col(f), 0.0) - F.lit(mean)) / F.lit(sd)
-        cols[f"lambda_{s}"] = F.greatest(F.exp(eta), F.lit(md.LAMBDA_FLOOR))
-    out = md.over_under(df.withColumns(cols), line=line)
-    return out.select(F.col("prob_over").alias("p"), (F.col("total_goals") > line).cast("int").alias("y"), *KEYS, "date")
+def cross_validated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Refit the plain model on each expanding time fold of the V1 table."""
+    return validated_on_folds(_v1(spark, data_dir), gm.PlainPoisson(), k)
 
 
-def ridge_alpha(spark: SparkSession, data_dir: str, grid=RIDGE_GRID, folds_n: int = 3) -> DataFrame:
+def ridge_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated weighted Poisson log-likelihood of each ridge strength (best marked)."""
-    v2 = checkpointed(v2_table(spark, data_dir))
-    rows = alpha_scores(v2, _balanced_features(v2), grid, folds_n)
-    best = best_alpha(rows)
+    rows = gm.alpha_scores(checkpointed(v2_table(spark, data_dir)), gm.BALANCED_FEATURES)
+    best = gm.best_alpha(rows)
     return spark.createDataFrame([(a, s, a == best) for a, s in rows], "alpha double, cv_loglik double, selected boolean")
 
 
-def best_alpha(scores: list[tuple[float, float]]) -> float:
-    """The strength of the greatest likelihood, the smallest among equals."""
-    return max(scores, key=lambda r: (r[1], -r[0]))[0]
-
-
-def alpha_scores(v2: DataFrame, feats: list[str], grid=RIDGE_GRID, folds_n: int = 3) -> list[tuple[float, float]]:
-    """Mean held-out log-likelihood of every ridge strength.
-
-    Folds are stratified by class through a hash of the match key; weights are
-    the balanced class weights.
-    """
-    w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
-    data = v2.join(F.broadcast(w), "over_2_5")
-    data = data.withColumn("__fold", F.pmod(F.xxhash64("league", "fixture_id", "over_2_5"), F.lit(folds_n)))
-    data = data.select(*feats, "home_goals", "away_goals", "__w", "__fold")
-    z, _ = md.standardize(data, feats)
-    zc = [f + "__z" for f in feats]
-    from pyspark import StorageLevel
-
-    z = VectorAssembler(inputCols=zc, outputCol="__x", handleInvalid="keep").transform(z)
-    z = z.select("__x", "home_goals", "away_goals", "__w", "__fold").persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        for alpha in grid:
-            scores = []
-            for k in range(folds_n):
-                train, test = z.where(F.col("__fold") != k), z.where(F.col("__fold") == k)
-                total = 0.0
-                for s in md.SIDES:
-                    m = md.fit_poisson_vector(train, f"{s}_goals", reg_param=alpha, weight_col="__w")
-                    pred = m.transform(test)
-                    ll = pred.agg(F.avg(md.poisson_loglik_term(F.col(f"{s}_goals"), F.col("prediction"), F.col("__w")))).first()[0]
-                    total += ll or 0.0
-                scores.append(total / 2.0)
-            rows.append((float(alpha), float(sum(scores) / len(scores))))
-    finally:
-        z.unpersist()
-    return rows
-
-
-BALANCED_CANDIDATES = (
-    "home_goals_scored_L5",
-    "away_goals_scored_L5",
-    "home_attack_ratio_L5",
-    "away_attack_ratio_L5",
-    "home_defense_ratio_L5",
-    "away_defense_ratio_L5",
-    "combined_volatility",
-    "is_derby",
-    "position_diff",
-    "home_clean_sheet_rate_L10",
-    "away_failed_to_score_rate_L10",
-    "home_goals_momentum",
-    "away_goals_momentum",
-)
-
-
-def _balanced_features(v2: DataFrame) -> list[str]:
-    return [f for f in BALANCED_CANDIDATES if f in v2.columns]
-
-
-def calibrated_model(v2: DataFrame, feats: list[str], alpha: float | None = None, calibration_fraction: float = 0.2):
-    """The class-weighted ridge model with its calibration and cutoff.
-
-    Without ``alpha`` the ridge strength is selected by cross-validation.  The
-    calibration is fitted on an even share of the matches, ``calibration_fraction``.
-    Returns models, scales, alpha, cutoff, calibration knots and the scored rows.
-    """
-    alpha = best_alpha(alpha_scores(v2, feats)) if alpha is None else alpha
-    w = md.class_weights(v2).select("over_2_5", F.col("weight").alias("__w"))
-    models, scales = md.fit_two_sides(v2.join(F.broadcast(w), "over_2_5"), feats, reg_param=alpha, weight_col="__w")
-    scored = _score_fitted(v2, models, scales, feats).withColumn("p", F.round("p", 6))
-    held = scored.where(F.pmod(F.xxhash64(*KEYS), F.lit(1000)) < int(1000 * calibration_fraction))
-    # equal probabilities are one weighted point, so what is pooled doesn't grow with the matches
-    points = held.groupBy("p").agg(F.avg(F.col("y").cast("double")).alias("y"), F.count("y").cast("double").alias("w"))
-    assembler = VectorAssembler(inputCols=["p"], outputCol="__x")
-    iso = IsotonicRegression(featuresCol="__x", labelCol="y", weightCol="w").fit(assembler.transform(points.where("w > 0")))
-    knots = [(float(b), float(v)) for b, v in zip(iso.boundaries.toArray(), iso.predictions.toArray())]
-    scored = iso.transform(assembler.transform(scored)).select(*KEYS, F.col("prediction").alias("p"), "y", F.lit(1).alias("model_id"))
-    return models, scales, alpha, float(ev.youden_cutoff(scored).first()["cutoff"]), knots, scored
-
-
-def balanced_fit(spark: SparkSession, data_dir: str, alpha: float | None = None, calibration_fraction: float = 0.2) -> DataFrame:
+def balanced_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted ridge Poisson fit on V2 features, with isotonic calibration and a Youden cutoff.
 
-    Returns the coefficient table with the model's alpha, cutoff and
-    calibration knots on every row.
+    Returns the coefficients on standardized features with the model's alpha,
+    cutoff and calibration knots on every row.
     """
-    v2 = checkpointed(v2_table(spark, data_dir))
-    feats = _balanced_features(v2)
-    models, _, alpha, cutoff, knots, _ = calibrated_model(v2, feats, alpha, calibration_fraction)
+    card = gm.BalancedPoisson().fit(checkpointed(v2_table(spark, data_dir))).card
+    rows = []
+    for side in md.SIDES:
+        terms = [("intercept", getattr(card, f"intercept_{side}"))] + [(t["feature"], t[f"coef_{side}"]) for t in card.terms]
+        rows += [(side, term, value, card.alpha, card.cutoff, card.calibration) for term, value in terms]
     return spark.createDataFrame(
-        [(*row, float(alpha), cutoff, knots) for row in md.coefficient_rows(models, feats)],
+        rows,
         "side string, term string, coefficient double, alpha double, cutoff double, "
         "calibration array<struct<raw double, calibrated double>>",
     )
@@ -328,61 +215,68 @@ def isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def fit_trees(rows: DataFrame, features, trees: int = 600):
-    """Boosted trees for the over label; fitting stops early once a tenth of the rows, held out, gains nothing."""
-    gbt = GBTClassifier(
-        featuresCol="__x", labelCol="label", maxIter=trees, maxDepth=4, stepSize=0.05, subsamplingRate=0.9,
-        featureSubsetStrategy="0.9", seed=42, validationIndicatorCol="held", validationTol=0.001,
-    )
-    return gbt.fit(_tree_rows(rows, features))
+def boosted(spark: SparkSession, data_dir: str, trees: int = gm.TREES) -> DataFrame:
+    """Boosted trees on V2 features: trained on the first 80% in time, scored on the rest."""
+    v2 = checkpointed(sel.temporal_split(v2_table(spark, data_dir)))
+    model = gm.BoostedTrees(trees=trees).fit(v2.where(F.col("split") == "train"))
+    return gm.judged(model, v2.where(F.col("split") == "test")).select(*KEYS, "date", "y", F.col("p").alias("prob_over"))
 
 
-def _tree_rows(rows: DataFrame, features) -> DataFrame:
-    filled = rows.withColumns({f: finite_or(F.col(f), 0.0) for f in features}).withColumns(
-        {"label": F.col("over_2_5").cast("double"), "held": F.pmod(F.xxhash64(*KEYS), F.lit(10)) == 0}
-    )
-    return VectorAssembler(inputCols=list(features), outputCol="__x").transform(filled)
+# Metrics of a feature set, and whether more of them is better.
+SET_METRICS = {"accuracy": True, "roc_auc": True, "brier": False, "log_loss": False}
+SETS_SCHEMA = (
+    "feature_set string, features int, test_rows bigint, over_rate double, added array<string>, removed array<string>, "
+    "common array<string>, verdict string, "
+    + ", ".join(f"{m} double" for m in SET_METRICS) + ", " + ", ".join(f"{m}_change double" for m in SET_METRICS)
+)
 
 
-def score_trees(model, rows: DataFrame, features) -> DataFrame:
-    """``p`` and ``y`` of every row."""
-    from pyspark.ml.functions import vector_to_array
+def feature_set_verdict(auc_change: float | None, base_rate_gaps: tuple[float, float], least: float = 0.005) -> str:
+    """Whether to switch to the new features.
 
-    scored = model.transform(_tree_rows(rows, features))
-    return scored.select(*KEYS, "date", vector_to_array("probability")[1].alias("p"), F.col("over_2_5").alias("y"))
+    They are better if they rank matches better by ``least``; if they rank them as
+    well, those that predict overs at a rate closer to the real one win.
+    """
+    if auc_change is not None and abs(auc_change) >= least:
+        return "switch" if auc_change > 0 else "keep"
+    old, new = base_rate_gaps
+    return "switch" if new < old else "keep"
 
 
-def boosted(spark: SparkSession, data_dir: str, trees: int = 600) -> DataFrame:
-    """Boosted trees on V2 features: trained on the first 80% in time, scored on the rest."""
-    v2 = checkpointed(sel.temporal_split(v2_table(spark, data_dir)))
-    model = fit_trees(v2.where(F.col("split") == "train"), V2_FEATURES, trees)
-    return score_trees(model, v2.where(F.col("split") == "test"), V2_FEATURES).select(*KEYS, "date", "y", F.col("p").alias("prob_over"))
+def compared_sets(old: DataFrame, new: DataFrame, old_features, new_features, names=("v1", "v2")) -> DataFrame:
+    """The plain model on two feature tables over their common dates, 80/20 in time.
+
+    One row per feature set; the second row has the features that it adds, drops and
+    shares, the change of every metric and the verdict.
+    """
+    common = old.select("date").intersect(new.select("date"))
+
+    def measured(table: DataFrame, features: list[str]) -> tuple[dict, float]:
+        d = checkpointed(sel.temporal_split(table.join(small_side(common), "date", "left_semi")))
+        train = d.where(F.col("split") == "train")
+        model = gm.PlainPoisson(md.independent_features(train, features)).fit(train)
+        scored = checkpointed(gm.judged(model, d.where(F.col("split") == "test")))
+        m = ev.classification_metrics(scored).first().asDict()
+        c = ev.confusion_at(scored, (F.col("p") >= 0.5).cast("int")).first()
+        real = scored.agg(F.avg("y")).first()[0]
+        return m | {"over_rate": c["predicted_over_rate"]}, abs(c["predicted_over_rate"] - real)
+
+    (a, gap_a), (b, gap_b) = concurrently([lambda: measured(old, list(old_features)), lambda: measured(new, list(new_features))])
+    first, second = set(old_features), set(new_features)
+    change = {m: None if None in (a[m], b[m]) else float(b[m] - a[m]) for m in SET_METRICS}
+    lists = (sorted(second - first), sorted(first - second), sorted(first & second))
+    verdict = feature_set_verdict(change["roc_auc"], (gap_a, gap_b))
+    rows = [
+        (names[0], len(first), a["rows"], a["over_rate"], None, None, None, None, *[a[m] for m in SET_METRICS], *[None] * len(change)),
+        (names[1], len(second), b["rows"], b["over_rate"], *lists, verdict, *[b[m] for m in SET_METRICS], *change.values()),
+    ]
+    return old.sparkSession.createDataFrame(rows, SETS_SCHEMA)
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain Poisson fit on V1 and on V2 features over common dates, 80/20 in time."""
+    """The plain model on V1 and on V2 features."""
     v1, v2 = checkpointed(_v1(spark, data_dir)), checkpointed(v2_table(spark, data_dir))
-    common = v1.select("date").intersect(v2.select("date"))
-    rows = []
-    sets = {"v1": (v1, V1_FEATURES), "v2": (v2, V2_FEATURES)}
-    names = {k: set(f) for k, (_, f) in sets.items()}
-    for name, (df, feats) in sets.items():
-        d = sel.temporal_split(df.join(F.broadcast(common), "date", "left_semi"))
-        train = d.where(F.col("split") == "train")
-        usable = md.independent_features(train, feats)
-        models, scales = md.fit_two_sides(train, usable)
-        scored = _score_fitted(d.where(F.col("split") == "test"), models, scales, usable)
-        m = ev.classification_metrics(scored.withColumn("model_id", F.lit(1))).first()
-        other = names["v2" if name == "v1" else "v1"]
-        rows.append(
-            (name, len(feats), len(names[name] - other), len(names[name] & other), int(m["rows"]), float(m["accuracy"]),
-             None if m["roc_auc"] is None else float(m["roc_auc"]), float(m["brier"]), float(m["log_loss"]))
-        )
-    return spark.createDataFrame(
-        rows,
-        "feature_set string, features int, only_here int, common int, test_rows bigint, accuracy double, roc_auc double, "
-        "brier double, log_loss double",
-    )
+    return compared_sets(v1, v2, V1_FEATURES, V2_FEATURES)
 
 
 # ------------------------------------------------------------------ diagnostics

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalline.functions.ranking import exact_quantiles, ordered_positions, real_bucket
+from goalline.operators import goal_models as gm
 from goalline.operators import models as md
 from goalline.operators import scoring as sc
-from goalline.plans import jobs, modeling, monitoring
+from goalline.plans import modeling, monitoring
 from goalline.plans.features import all_matches
 from tests.conftest import sf_dir
 
@@ -73,21 +74,18 @@ def test_isotonic_fit_equals_pava(spark):
     assert all(got[a] <= got[b] + 1e-12 for a, b in zip(xs, xs[1:]))
 
 
-def test_model_card_round_trip(spark):
-    d = sf_dir("sf0.001")
-    v1 = modeling.v1_table(spark, d)
-    models, scales = md.fit_two_sides(v1, md.PLAIN_FEATURES)
-    card = jobs.model_card(spark, 900, "poisson", "t", models, scales, md.PLAIN_FEATURES)
-    published = md.PublishedModel(card.first())
-    from_card = published.expected_goals(v1).select("league", "fixture_id", "lambda_home").toPandas()
-    direct = modeling._score_fitted(v1, models, scales, md.PLAIN_FEATURES)
-    assert len(from_card) == direct.count()
+def test_card_scores_like_the_fitted_regression(spark):
+    v1 = checkpointed(modeling.v1_table(spark, sf_dir("sf0.001")))
+    model = gm.PlainPoisson().fit(v1)
+    from_card = model.transform(v1).select("league", "fixture_id", "expected_home_goals").toPandas()
+    models, _ = md.fit_two_sides(v1, md.PLAIN_FEATURES)
     z, _ = md.standardize(v1, md.PLAIN_FEATURES)
     from pyspark.ml.feature import VectorAssembler
 
     fitted = models["home"].transform(VectorAssembler(inputCols=[f + "__z" for f in md.PLAIN_FEATURES], outputCol="__x").transform(z))
     m = fitted.select("league", "fixture_id", "prediction").toPandas().merge(from_card, on=["league", "fixture_id"])
-    assert np.allclose(m["prediction"].clip(lower=0.01), m["lambda_home"], rtol=1e-9)
+    assert len(m) == len(from_card)
+    assert np.allclose(m["prediction"].clip(lower=0.01), m["expected_home_goals"], rtol=1e-9)
 
 
 def test_standard_errors_match_numpy(spark):

@@ -12,11 +12,11 @@ from goalline.operators import clean
 from goalline.operators import monitoring as mon
 from goalline.operators import scoring as sc
 from goalline.operators.models import PublishedModel
-from goalline.plans import jobs, modeling, upcoming
+from goalline.plans import jobs, upcoming
 from goalline.plans.features import all_matches
 from goalline.session import checkpointed, run_folder
 from goalline.sources import api, sinks
-from goalline.sources.tables import MODEL_REGISTRY_SCHEMA, Tables
+from goalline.sources.tables import Tables
 from tests.conftest import sf_dir
 
 
@@ -34,11 +34,26 @@ def test_replay_ignores_results_from_its_week_on(spark):
     assert before.count() > 100 and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
-def test_newest_version_counts_numbers(spark):
+def test_versions_of_several_runs_share_a_root(spark):
     root = run_folder(spark, "versions-test")
     for version in ("9", "10"):
         sinks.write_version(spark.range(int(version)), root, version)
+    broken = spark.range(11).select(F.when(F.col("id") == 10, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    for version in ("10", "11"):
+        with pytest.raises(Exception, match="stopped"):
+            sinks.write_version(broken, root, version)
     assert sinks.latest_version(spark, root) == "10" and sinks.read_version(spark, root).count() == 10
+    assert sinks.read_version(spark, root, "9").count() == 9
+    with pytest.raises(ValueError, match="no version 11"):
+        sinks.read_version(spark, root, "11")
+
+
+def test_training_tables_of_two_runs_share_a_root(spark):
+    root = run_folder(spark, "training-test")
+    first = jobs.training_table(spark, sf_dir("sf0.001"), version="9", root=root)
+    again = jobs.training_table(spark, sf_dir("sf0.001"), version="10", root=root)
+    assert sinks.latest_version(spark, f"{root}/features_v1") == "10"
+    assert first.count() == again.count() == sinks.read_version(spark, f"{root}/features_v1", "9").count() > 0
 
 
 def test_partitioned_tables_have_one_file_per_small_value(spark):
@@ -52,32 +67,20 @@ def test_odd_response_bodies(spark):
         '{"errors": [], "response": [1, 2]}': "accepted",
         '{"errors": "a note", "response": []}': "accepted",
         '{"errors": {"limit": "reached"}, "response": []}': "rejected_error",
+        '{"errors": "[limit]", "response": {"a": 1}}': "accepted",
         '{"response": [1]} and more': "rejected_invalid",
+        '{"response": [1]} {"a": 2}': "rejected_invalid",
+        '{"response": [1]}, {"a": 2}': "rejected_invalid",
+        '{"response": [1]}]': "rejected_invalid",
+        '{"response": null}': "rejected_invalid",
+        '["response"]': "rejected_invalid",
+        "": "rejected_invalid",
         '{"response": [1': "rejected_invalid",
     }
     rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, http_status int")
     assert {r.body: r.status for r in api.classify_responses(rows).collect()} == bodies
 
 
-@pytest.fixture(scope="module")
-def table(spark):
-    return checkpointed(modeling.v2_table(spark, sf_dir("sf0.001")))
-
-
-@pytest.mark.parametrize("name", ["poisson_opt", "xgb", "ensemble"])
-def test_every_winner_is_published_with_its_card(spark, table, name):
-    out = run_folder(spark, "winner-test")
-    features = modeling._balanced_features(table)
-    jobs.refit_winner(spark, table, name, 0.55, features, 3, out, 1e-4, (50.0, 0.5, 0.5, 0.5))
-    card = spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(f"{out}/production_card").first()
-    assert card.cutoff == 0.55 and card.cv.specificity == 0.5 and (card.terms is None) == (name == "xgb")
-    if name in ("xgb", "ensemble"):
-        from pyspark.ml.classification import GBTClassificationModel
-
-        trees = GBTClassificationModel.load(f"{out}/production_trees")
-        assert modeling.score_trees(trees, table, modeling.V2_FEATURES).where("p between 0 and 1").count() == table.count()
-
-
 def test_models_without_inputs_are_refused(spark):
     with pytest.raises(ValueError, match="no terms"):
         upcoming.predictions(spark, sf_dir("sf0.001"), model_id=104)
