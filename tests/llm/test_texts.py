@@ -87,6 +87,29 @@ def test_many_edited_copies_are_one_group(documents):
     assert len(found) == 2001 and {r.group_id for r in found} == {0}
 
 
+def test_pairs_grow_with_the_texts(documents, monkeypatch):
+    similar, made = near_duplicates._similar_pairs, []
+
+    def counted(pairs, texts):
+        made[-1] += pairs.count()
+        return similar(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "_similar_pairs", counted)
+    original = prose(7, 200).split()
+    for copies in (400, 1600):
+        texts = {}
+        for i in range(copies):
+            # 2 to 7 changed words: some copies are too far from the original, but near each other
+            rng, words = random.Random(i % 90 * 10_000 + i // 90), original.copy()
+            for k in range(2 + i % 6):
+                words[random.Random(i % 90 * 10 + k).randrange(5, 195)] = f"new{i % 90}x{k}"
+            words[rng.randrange(200)] += "y"
+            texts[i] = " ".join(words)
+        made.append(0)
+        near_duplicates.duplicate_groups(documents(texts)).collect()
+    assert made[1] < 6 * made[0] and made[1] < 100 * 1600
+
+
 def test_one_document_of_each_group_stays(documents, odd_texts):
     table = documents(odd_texts)
     kept = near_duplicates.without_near_duplicates(table)
