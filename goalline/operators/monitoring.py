@@ -123,6 +123,22 @@ def settle(predictions: DataFrame, matches: DataFrame, registry: DataFrame) -> D
     return s.withColumn("hit", (F.col("predicted") == F.col("y")).cast("int"))
 
 
+def changed_settlements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Settled predictions that only one of two settlements has, or that have another outcome in the second.
+
+    ``change`` is 'settled' (only after), 'withdrawn' (only before) or 'reversed'.
+    """
+    key = ["prediction_id", "league", "fixture_id"]
+    a = before.select(*key, F.struct("model_id", "y", "hit").alias("a"))
+    b = after.select(*key, F.struct("model_id", "y", "hit").alias("b"))
+    change = F.when(F.col("a").isNull(), "settled").when(F.col("b").isNull(), "withdrawn").when(F.col("a.y") != F.col("b.y"), "reversed")
+    both = a.join(b, key, "full_outer").withColumn("change", change).where("change is not null")
+    return both.select(
+        "prediction_id", F.coalesce("a.model_id", "b.model_id").alias("model_id"), "league", "fixture_id", "change",
+        F.col("a.y").alias("y_before"), F.col("b.y").alias("y_after"), F.col("a.hit").alias("hit_before"), F.col("b.hit").alias("hit_after"),
+    )
+
+
 # ------------------------------------------------------------------ per prediction
 
 

@@ -11,6 +11,8 @@ partitions; ``compact`` folds them into one snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +76,18 @@ def latest_per_match(rows: DataFrame) -> DataFrame:
 
 
 def upsert_results_stream(
-    spark: SparkSession, source_path: str, aliases: DataFrame, out_root: str, max_files_per_trigger: int = 1000
+    spark: SparkSession,
+    source_path: str,
+    aliases: DataFrame,
+    out_root: str,
+    max_files_per_trigger: int = 1000,
+    after_batch: Callable[[int], None] | None = None,
 ) -> dict:
-    """Stream landed result rows into the clean match table; later loads win."""
+    """Stream landed result rows into the clean match table; later loads win.
+
+    ``after_batch`` gets the number of every merged batch before it counts as done, so
+    it may run again for the same batch.
+    """
     rows = (
         spark.readStream.schema(RESULT_ROWS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -89,6 +100,8 @@ def upsert_results_stream(
         typed = typed.withColumn("total_goals", F.col("home_goals") + F.col("away_goals"))
         _write_batch_partition(typed.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
         _write_batch_partition(latest_per_match(typed.where(F.col("reject_reason").isNull())), deltas, batch_id)
+        if after_batch:
+            after_batch(batch_id)
 
     _run(rows.writeStream.foreachBatch(merge), f"{out_root}/checkpoint")
     return {"deltas": deltas, "quarantine": quarantine}
