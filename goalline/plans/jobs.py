@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalline.functions.parallel import concurrently
 from goalline.operators import evaluation as ev
 from goalline.operators import features as fx
 from goalline.operators import goal_models as gm
@@ -195,14 +196,18 @@ def tournament(spark: SparkSession, data_dir: str, k: int = 5, quick: bool = Fal
     sel.assign_folds(modeling.v2_table(spark, data_dir), k=k).write.parquet(f"{out}/folds")
     table = spark.read.parquet(f"{out}/folds")
     starts = table.where("test_fold is not null").groupBy("test_fold").agg(F.min("position").alias("start")).collect()
-    rows = []
-    for fold in sorted(starts)[-1:] if quick else sorted(starts):
-        test = table.where(F.col("test_fold") == fold.test_fold)
-        for name, model in gm.fitted_candidates(table.where(F.col("position") < fold.start), trees).items():
+
+    def results(number: int, start: int) -> list[tuple]:
+        test, found = table.where(F.col("test_fold") == number), []
+        for name, model in gm.fitted_candidates(table.where(F.col("position") < start), trees).items():
             cut = model.card.cutoff
             c = ev.confusion_at(gm.judged(model, test), (F.col("p") >= cut).cast("int")).first()
             figures = (c["sensitivity"], c["specificity"], c["balanced_accuracy"], c["predicted_over_rate"])
-            rows.append((name, fold.test_fold, float(cut), *figures))
+            found.append((name, number, float(cut), *figures))
+        return found
+
+    folds = sorted(starts)[-1:] if quick else sorted(starts)
+    rows = sum(concurrently([lambda fold=fold: results(*fold) for fold in folds]), [])
     per_fold = spark.createDataFrame([r + (False,) for r in rows], TOURNAMENT_SCHEMA)
     figures = ("balanced_accuracy", "specificity", "sensitivity", "over_rate", "cutoff")
     means = per_fold.groupBy("model_name").agg(*[F.avg(c).alias(c) for c in figures]).collect()
