@@ -28,10 +28,10 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|iframe|textarea|svg|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<[!?][^>]*>
-    |<(/?)([a-z][^\s/<>]*)((?:[^<>"']++|"[^"]{0,4096}"|'[^']{0,4096}'|["'])*+)>""",
+    |<(/?)([a-z][^\s/<>]*)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""",
     re.S | re.X | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTES = re.compile(r"""([^\s"'=<>/]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -44,15 +44,28 @@ CLOSED_BY_BLOCK = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split()
 )
-LEFT_OUT = frozenset("head nav footer aside form button select dialog menu".split())
-LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+LEFT_OUT = frozenset("head nav footer aside button select dialog menu".split())
+# Classes, ids and roles of such blocks, whole or with words for a place before and for a part after them: "site-footer",
+# "related-posts".  A name with any other word, as "notice-board" or "with-sidebar", says nothing.
+_PLACE = "site main top bottom left right global primary secondary"
+_PART = (
+    "area articles author avatar bar block body box button buttons container content count date form group icons inner item "
+    "items link links list meta panel posts section signup slot text thread title unit wrap wrapper"
 )
-NEVER_LEFT_OUT = frozenset("html body main article".split())
-# Names that start so tell what a wrapper has around its text, as in "with-sidebar".
-STATES = frozenset("with without has have no is not show hide".split())
+_SURROUNDING = (
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer "
+    "header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
+    "search share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+)
+_OF_READERS = "comment comments commentlist disqus respond replies"
+
+
+def _names(words: str) -> re.Pattern:
+    place, word, part = (v.replace(" ", "|") for v in (_PLACE, words, f"{words} {_PART}"))
+    return re.compile(rf"(?:(?:{place})[-_]+)*+(?:{word})(?:[-_]*\d+|[-_]+(?:{part}))*+")
+
+
+SURROUNDING, OF_READERS, ON_TOP = _names(_SURROUNDING), _names(_OF_READERS), _names("banner header masthead")
 PATH_LEVELS = 8
 
 
@@ -66,13 +79,12 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def _named(attributes: str) -> tuple[str, set[str]]:
-    """The first class (or the id) without numbers, and the outer words of each class, id and role."""
-    found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)}
+def _named(attributes: str) -> tuple[str, list[str]]:
+    """The first class (or the id) without numbers, and every class, id and role."""
+    found = {k.lower(): a or b or c for k, a, b, c in reversed(_ATTRIBUTES.findall(attributes))}
     first = (found.get("class") or found.get("id") or "").split()
-    names = [re.findall("[a-z]+", name) for name in " ".join(found.values()).lower().split()]
-    words = {w for name in names if name and name[0] not in STATES for w in (name[0], name[-1])}
-    return re.sub(r"\d+", "#", first[0].lower()) if first else "", words
+    names = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower().split()
+    return re.sub(r"\d+", "#", first[0].lower()) if first else "", names
 
 
 def read_page(source: str) -> Page:
@@ -134,17 +146,21 @@ def read_page(source: str) -> Page:
                 close("p")
             elif tag == "li" and open_tags["li"] and next(t for t, _, _ in reversed(stack) if t in ("li", "ul", "ol", "")) == "li":
                 close("li")
-        name, words = _named(found[4]) if found[4].strip(" /") else ("", set())
+        name, names = _named(found[4]) if "=" in found[4] else ("", [])
         _, parent, out = stack[-1]
         inside = open_tags["article"] or open_tags["main"]
-        named = tag not in NEVER_LEFT_OUT and (tag == "form" or not words.isdisjoint(LEFT_OUT_NAMES))
-        out = out or tag in LEFT_OUT and tag != "form" or tag == "header" and not inside or named and tag in INLINE
+        named = tag == "form"
+        if names and tag not in ("html", "body", "main"):
+            out = out or any(map(OF_READERS.fullmatch, names))
+            # inside an article, a header holds its title
+            named = named or tag != "article" and any(SURROUNDING.fullmatch(n) and not (inside and ON_TOP.fullmatch(n)) for n in names)
+        out = out or tag in LEFT_OUT or tag == "header" and not inside or named and tag in INLINE
         element = parent
         if tag not in INLINE:
             element = len(page.parents)
             page.parents.append(parent)
             page.paths.append((*page.paths[parent][1 - PATH_LEVELS :], f"{tag}.{name}" if name else tag))
-            page.tags.append(tag)
+            page.tags.append("" if out else tag)
             if named and not out:
                 doubted.append(element)
         stack.append((tag, element, out))
@@ -166,10 +182,20 @@ def _text_sizes(page: Page) -> list[int]:
     return size
 
 
+def _running(page: Page) -> list[int]:
+    """Blocks of running text that lie directly in every element."""
+    running = [0] * len(page.parents)
+    for element, text, links in page.blocks:
+        running[element] += page.tags[element] in TEXT_BLOCKS and 2 * links < len(text)
+    return running
+
+
 def _leave_out(page: Page, doubted: list[int]) -> None:
-    """Drop the text of these elements.
+    """Drop the text of these elements, unless they turn out to be wrapped around the article.
 
-    Those that hold an article stay if there is none elsewhere; on pages without articles, those with most text.
+    That is so if they hold an article and there is none elsewhere.  On pages without articles,
+    it is so for elements with most of the text: forms always, others if no running text lies
+    outside of all of them.
     """
     size = _text_sizes(page)
     within = [False] * len(size)
@@ -179,6 +205,7 @@ def _leave_out(page: Page, doubted: list[int]) -> None:
         within[element] = within[element] or within[page.parents[element]]
     articles = [int(tag in ("article", "main")) for tag in page.tags]
     elsewhere = any(a and not w for a, w in zip(articles, within))
+    alone = not any(n and not w for n, w in zip(_running(page), within))
     for element in range(len(size) - 1, 0, -1):
         articles[page.parents[element]] += articles[element]
     out = [False] * len(size)
@@ -186,7 +213,7 @@ def _leave_out(page: Page, doubted: list[int]) -> None:
         if articles[0]:
             out[element] = elsewhere or not articles[element]
         else:
-            out[element] = 2 * size[element] <= size[0]
+            out[element] = 2 * size[element] <= size[0] or not alone and page.tags[element] != "form"
     for element in range(1, len(out)):
         out[element] = out[element] or out[page.parents[element]]
     page.blocks = [block for block in page.blocks if not out[block[0]]]
@@ -199,9 +226,7 @@ def main_container(page: Page) -> int:
     """
     size = _text_sizes(page)
     articles = [int(tag in ("article", "main")) for tag in page.tags]
-    running = [0] * len(size)
-    for element, text, links in page.blocks:
-        running[element] += page.tags[element] in TEXT_BLOCKS and 2 * links < len(text)
+    running = _running(page)
     for element in range(len(size) - 1, 0, -1):
         articles[page.parents[element]] += articles[element]
         running[page.parents[element]] += running[element]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from goalline.llm import html_text, warc
 from goalline.session import run_folder
@@ -68,3 +69,43 @@ def test_headings_and_sections_beside_the_longest_part_stay():
         f"<div><h1>Head</h1><section><p>{short}</section><section><p>{long}</section></div>",
     ):
         assert html_text.text_at(html_text.read_page(source), None) == f"Head {short} {long}"
+
+
+def main_text(source: str) -> str:
+    return html_text.text_at(html_text.read_page(source), None)
+
+
+def test_names_that_only_contain_a_word_for_surroundings_keep_their_text():
+    parts = [prose(i, 20) for i in range(3)]
+    built = "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts)
+    assert main_text(f"<article><h1>T</h1>{built}</article>") == "T " + " ".join(parts)
+    assert main_text(f"<div>{built}</div>") == " ".join(parts)
+    for name in ("notice-board", "share-price", "post has-comments", "content-sidebar-wrap", "entry-header"):
+        assert main_text(f"<div><p>{parts[0]}</p><div class='{name}'><p>{parts[1]}</p></div></div>") == f"{parts[0]} {parts[1]}"
+
+
+def test_surroundings_and_reader_comments_go_whatever_their_length_and_tag():
+    short, long = prose(1, 10), prose(2, 200)
+    for name in ("comments", "comment-list", "site-footer", "cookie-notice", "related-posts", "sidebar", "ad ad-3"):
+        for tag in ("div", "section", "ul"):
+            assert main_text(f"<div class=post><p>{short}</p></div><{tag} class='{name}'><p>{long}</p></{tag}>") == short
+    comments = f"<article class='comment-body' id=comment-7><p>{long}</p></article>" * 3
+    assert main_text(f"<div class=post><p>{short}</p></div>{comments}") == short
+    assert main_text(f"<article><div class=header><h1>T</h1></div><p>{short}</p><ol id=comments>{comments}</ol></article>") == f"T {short}"
+
+
+def test_attributes_of_any_length_are_no_text():
+    data = "<p>no</p>" * 5000
+    assert main_text(f"""<p data-x="{data}" data-y='{data}'>yes</p><p title=don't>it's "so"</p>""") == """yes it's "so\""""
+
+
+def test_plain_pages_equal_their_parts():
+    rng = random.Random(5)
+    for _ in range(200):
+        kept, source = [], []
+        for k in range(rng.randint(1, 12)):
+            text = prose(rng.randrange(10**6), rng.randint(3, 30))
+            tag = rng.choice(("p", "h2", "li", "blockquote", "nav", "aside", "footer", "script", "div class=ad", "div class=comments"))
+            source.append(f"<{tag}>{text}</{tag.split()[0]}>\n")
+            kept += [text] * (tag in ("p", "h2", "li", "blockquote"))
+        assert main_text(f"<header>{prose(1, 5)}</header><article>{''.join(source)}</article>") == " ".join(kept)
