@@ -1,7 +1,8 @@
 """Credentials in documents: candidate strings judged by a random forest.
 
-Any long run of key-like characters with a digit is a candidate.  Most are
-harmless (checksums, ids, addresses, placeholders), so a forest trained on
+Any long run of key-like characters with a digit is a candidate, and so is any
+value given to a name such as "password", whatever its length and characters.
+Most are harmless (checksums, ids, plain words, placeholders), so a forest trained on
 labelled findings decides from the string's length, character changes and
 dictionary words, from the file's path and from the neighbouring words.
 
@@ -30,13 +31,21 @@ REPORT_SCORE = 0.5
 # Characters on either side of a candidate that count as its neighbourhood.
 NEAR = 48
 
-_KEY_CHARS = r"A-Za-z0-9+/_=~.\-"
-_CANDIDATE = re.compile(rf"(?<![{_KEY_CHARS}])[{_KEY_CHARS}]{{16,}}+")
+_KEY_CHARS = r"A-Za-z0-9+/_~.\-"
+# "=" belongs to a key only at its end, where it pads Base64; elsewhere it parts a name from its value.
+_CANDIDATE = re.compile(rf"(?<![{_KEY_CHARS}])[{_KEY_CHARS}]{{16,}}+(?:={{1,2}}(?![={_KEY_CHARS}\"']))?")
+_ASSIGNED = re.compile(
+    r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|(?:api|access|private|secret|auth|account)[_\- ]?key)
+    ["'\]]{0,2}[ \t]{0,4}(?::=|=>|[:=])[ \t]{0,4}(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"'][^\s"']*+))""",
+    re.I | re.X,
+)
+# References to a value kept elsewhere: calls, variables and templates.
+_REFERENCE = re.compile(r"[\w.]*[(\[]|\$\{?\w|[{<%]")
 _WORD = re.compile(r"[a-z]+")
 
 # Words that name a credential, words that name another kind of long string, and words of placeholders.
 SECRET_WORDS = frozenset(
-    "token secret password passwd pwd pass key apikey auth authorization bearer credential credentials private access client".split()
+    "token secret password passwd pwd pass passphrase key apikey auth authorization bearer credential credentials private access client".split()
 )
 HARMLESS_WORDS = frozenset(
     "sha md5 hash checksum digest commit revision etag integrity uuid guid id build version fingerprint order invoice mail".split()
@@ -83,6 +92,10 @@ def features(value: str, before: str, after: str, path: str | None) -> list[floa
         float(any(w in HARMLESS_WORDS for w in near)),
         float(lead.rstrip("\"'` ")[-1:] in ("=", ":")),
         float(lead[-1:] in "\"'`" if lead else 0),
+        float(after[:1] in ("'", '"')),
+        float(_REFERENCE.match(value) is not None),
+        float(" " in value),
+        float(value.isalpha()),
         float(after[:1] == "@" or before[-1:] in ("@", "/")),
         float(bool(TEST_PATHS.search(path or ""))),
         float(bool(CONFIG_PATHS.search(path or ""))),
@@ -90,14 +103,27 @@ def features(value: str, before: str, after: str, path: str | None) -> list[floa
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of every long run of key characters with a digit, without closing dots."""
+    """Start and end of values given to credential names, and of other long runs of key characters with a digit.
+
+    Spans are in text order and don't overlap; closing punctuation of unquoted values is left out.
+    """
     found = []
+    for m in _ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;)"))
+        if end > start:
+            found.append((start, end))
+    taken, k = found.copy(), 0
     for m in _CANDIDATE.finditer(text):
         value = m[0].strip(".-")
         if len(value) >= 16 and any(c.isdigit() for c in value):
             start = m.start() + m[0].index(value)
-            found.append((start, start + len(value)))
-    return found
+            while k < len(taken) and taken[k][1] <= start:
+                k += 1
+            if k == len(taken) or taken[k][0] >= start + len(value):
+                found.append((start, start + len(value)))
+    return sorted(found)
 
 
 def starter_findings(count: int = 6000, seed: int = 7) -> pd.DataFrame:
@@ -122,6 +148,23 @@ def starter_findings(count: int = 6000, seed: int = 7) -> pd.DataFrame:
         lambda: base64.b64encode(rng.randbytes(rng.randint(18, 48))).decode(),
         lambda: rng.choice(("AKIA", "ghp_", "sk-", "xoxb-", "AIza", "glpat-")) + characters(every, rng.randint(16, 40)),
     )
+    symbols = "!#$%&*+-?@^_"
+    password = (
+        lambda: word() + rng.choice(("", "_", "-")) + characters("0123456789", rng.randint(1, 4)) + characters(symbols, rng.randint(0, 2)),
+        lambda: word().capitalize() + characters("0123456789", rng.randint(1, 4)) + word() + characters(symbols, 1) + characters("0123456789", rng.randint(0, 2)),
+        lambda: characters(every + symbols, rng.randint(8, 24)),
+        lambda: characters(rng.choice((letters, letters + letters.upper())), rng.randint(20, 40)),
+    )
+    # what stands after such names without being a credential
+    plain = (
+        lambda: word(),
+        lambda: word().capitalize(),
+        lambda: " ".join(word() for _ in range(rng.randint(2, 8))),
+        lambda: rng.choice(("None", "null", "true", "false", "str", "string", "required", "********", "xxxxxx", "changeme", "example")),
+        lambda: f"{word()}.{word()}" + rng.choice(("", "()", f"('{word()}')", f"[{word()}]")),
+        lambda: rng.choice(("${%s}", "$%s", "{{ %s }}", "<%s>", "%%(%s)s")) % rng.choice((word(), word().upper(), f"{word()}_{word()}".upper())),
+        lambda: rng.choice(("your", "example", "test", "dummy")) + rng.choice("-_") + rng.choice(("password", "token", "secret", "key")),
+    )
     harmless = (
         lambda: (hexadecimal(), rng.choice(("commit ", "sha256:", "md5 = ", 'etag: "', "integrity=", "checksum "))),
         lambda: (hexadecimal(), f"{word()} "),
@@ -136,11 +179,17 @@ def starter_findings(count: int = 6000, seed: int = 7) -> pd.DataFrame:
     for k in range(count):
         told = " ".join(word() for _ in range(rng.randint(0, 6))) + " "
         path = rng.choice((None, "src12", f"{word()}/{word()}.py", f"{word()}/.env", f"{word()}.yml", f"tests/{word()}.json"))
-        if k % 2:
-            name = rng.choice(sorted(SECRET_WORDS))
-            name = rng.choice((name, f"{word()}_{name}", name.upper()))
-            lead = name + rng.choice((' = "', '="', ": ", "=", ' : "', " "))
-            rows.append((rng.choice(secret)(), told + lead, rng.choice(('"', " ", "\n")), path, 1))
+        name = rng.choice(sorted(SECRET_WORDS))
+        name = rng.choice((name, f"{word()}_{name}", name.upper(), f"{word()}_{name}".upper()))
+        given = rng.choice((' = "', '="', ": ", "=", ' : "', " = '"))
+        close = given[-1] if given[-1] in "\"'" else rng.choice(" \n")
+        if k % 4 == 1:
+            lead = rng.choice((given, " "))
+            rows.append((rng.choice(secret)(), told + name + lead, rng.choice(('"', " ", "\n")), path, 1))
+        elif k % 4 == 3:
+            rows.append((rng.choice(password)(), told + name + given, close, path, 1))
+        elif k % 4 == 2:
+            rows.append((rng.choice(plain)(), told + name + given, close, path, 0))
         else:
             value, lead = rng.choice(harmless)()
             rows.append((value, told + lead, rng.choice(('"', " ", "\n", ".")), path, 0))
