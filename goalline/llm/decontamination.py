@@ -4,8 +4,9 @@ A seed is a fixed mask over consecutive words: its hash ignores some of them, so
 a passage with replaced words still shares hashes with its benchmark item.
 Equal hashes are joined, and the words around every hit are compared one by one.
 
-Null and empty texts share nothing.  Items of fewer words than a mask are too
-short to tell a leak from chance and are not searched.
+Items shorter than a mask are found where all their words follow each other in a
+text.  Null and empty texts share nothing, and items of fewer than ``SHORTEST``
+words are too short to tell a leak from chance.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from goalline.llm.words import mix, word_hashes
 # Words at 0 are ignored.
 MASKS = ("110110011", "111001011", "101110101")
 SPAN = 9
+SHORTEST = 5
 
 # Words compared on either side of a hit.
 REACH = 24
@@ -35,19 +37,22 @@ LEAK_SHARE = 0.8
 FILTER_BITS = 24
 
 
-def seed_hashes(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per mask, positions whose span lies inside one text, and their hashes."""
-    n = len(words) - SPAN + 1
-    if n <= 0:
-        return
-    left = np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n)
-    positions = np.flatnonzero(left >= SPAN)
-    for number, mask in enumerate(MASKS):
-        total = np.full(n, np.uint64(number + 1))
+def seed_hashes(words: np.ndarray, offsets: np.ndarray, short: tuple[int, ...] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per mask, its length, the positions whose span lies inside one text, and their hashes.
+
+    So also for spans of ``short`` lengths, all of whose words count.
+    """
+    for number, mask in enumerate([*MASKS, *("1" * length for length in short)]):
+        n = len(words) - len(mask) + 1
+        if n <= 0:
+            continue
+        left = np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n)
+        positions = np.flatnonzero(left >= len(mask))
+        total = np.full(n, np.uint64(number + 1 if len(mask) == SPAN else 100 + len(mask)))
         for k, used in enumerate(mask):
             if used == "1":
                 total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
-        yield positions, mix(total[positions])
+        yield len(mask), positions, mix(total[positions])
 
 
 def _windows(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, at: np.ndarray, beyond: int) -> np.ndarray:
@@ -58,15 +63,22 @@ def _windows(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, at: np.nd
     return np.where(outside, np.int32(beyond), short)
 
 
-def _hits(id_column: str, beyond: int, passes: np.ndarray | None):
-    """Seed hashes of texts that pass the filter, with the words around them."""
+def _hits(id_column: str, beyond: int, passes: np.ndarray | None, short: tuple[int, ...]):
+    """Seed hashes of texts that pass the filter, with the words around them.
+
+    Without a filter, texts shorter than a mask give the hash of all their words, and others none of short spans.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(id_column)
             for first, _, words, offsets in word_hashes(batch.column("text").to_pylist()):
-                for positions, hashes in seed_hashes(words, offsets):
-                    if passes is not None:
+                sizes = np.repeat(np.diff(offsets), np.diff(offsets))
+                for length, positions, hashes in seed_hashes(words, offsets, short):
+                    if passes is None:
+                        whole = np.minimum(sizes[positions], SPAN) == length
+                        positions, hashes = positions[whole], hashes[whole]
+                    else:
                         slot = hashes >> np.uint64(64 - FILTER_BITS)
                         kept = passes[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
                         positions, hashes = positions[kept == 1], hashes[kept == 1]
@@ -121,8 +133,11 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.frombuffer(b"".join(rows.column(c).to_pylist()), np.int32).reshape(-1, width // 4)
                 for c in ("around", "item_around")
             )
-            found = equal_words(ours, theirs)
-            needed = np.minimum(LEAK_WORDS, np.ceil(LEAK_SHARE * rows.column("item_words").to_numpy()))
+            words = rows.column("item_words").to_numpy()
+            found, needed = equal_words(ours, theirs), np.minimum(LEAK_WORDS, np.ceil(LEAK_SHARE * words))
+            # of an item shorter than a mask, every word must be equal
+            differ = (ours != theirs)[:, REACH : REACH + SPAN] & (np.arange(SPAN) < words[:, None])
+            found = np.where(words < SPAN, np.where(differ.any(1), 0, words), found)
             kept = pa.array(found >= needed)
             out = pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), rows.column("item_id"), pa.array(found, pa.int32())],
@@ -140,12 +155,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     document = documents.schema["doc_id"].dataType.simpleString()
     seeds = written(
         benchmark.select("item_id", "text").mapInArrow(
-            _hits("item_id", -1, None), f"item_id {item}, seed long, n_words long, around binary"
+            _hits("item_id", -1, None, tuple(range(SHORTEST, SPAN))), f"item_id {item}, seed long, n_words long, around binary"
         ),
         "benchmark-seeds",
     )
+    short = tuple(sorted(r.n_words for r in seeds.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()))
     hits = documents.select("doc_id", "text").mapInArrow(
-        _hits("doc_id", -2, _filter(seeds)), f"doc_id {document}, seed long, n_words long, around binary"
+        _hits("doc_id", -2, _filter(seeds), short), f"doc_id {document}, seed long, n_words long, around binary"
     )
     theirs = seeds.select("item_id", "seed", F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
     pairs = hits.drop("n_words").join(theirs, "seed").drop("seed")

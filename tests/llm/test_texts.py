@@ -143,6 +143,17 @@ def test_leaks_are_found_despite_replaced_words(documents, odd_texts, spark):
     assert decontamination.benchmark_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_where_all_their_words_stand(documents, spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join(rng.choice("abc") for _ in range(n))
+    items, texts = {i: text(rng.randint(1, 8)) for i in range(60)}, {i: text(rng.randint(0, 40)) for i in range(200)}
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.equal_words) for r in decontamination.benchmark_leaks(documents(texts), table).collect()}
+    assert found == {
+        (d, i, len(item.split())) for d, t in texts.items() for i, item in items.items() if len(item.split()) >= 5 and f" {item} " in f" {t} "
+    }
+
+
 @pytest.mark.parametrize("share", [0.0, 0.02, 0.1])
 def test_fingerprints_estimate_shared_shingles(share):
     text = prose(8, 6000)
