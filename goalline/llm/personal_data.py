@@ -140,18 +140,36 @@ def text_candidates(text: str) -> list[Candidate]:
 def links(found: list[Candidate]) -> list[tuple[int, int, int]]:
     """Linked candidates: type 0 next to each other, type 1 the same thing further on.
 
-    Equal candidates form a chain, so links grow with the text, not with its square.
+    Equal candidates are linked to the first of them found by pattern, however far it is; without
+    one they form a chain.  So links grow with the text, not with its square.
     """
+    full: dict[str, int] = {}
+    for i, c in enumerate(found):
+        if c.known >= 0:
+            full.setdefault(c.key, i)
     out, last = [], {}
     for i, c in enumerate(found):
         if i and c.start - found[i - 1].end <= NEIGHBOUR_CHARS:
             out.append((i - 1, i, 0))
-        if c.key in last:
+        if c.key in full:
+            if full[c.key] != i:
+                out.append((full[c.key], i, 1))
+        elif c.key in last:
             out.append((last[c.key], i, 1))
         last[c.key] = i
     return out
 
 
+def supported(found: list[Candidate]) -> list[bool]:
+    """Whether a candidate or one of its equals was found by pattern, or stands next to such a one.
+
+    Repeats alone agree with each other about nothing.
+    """
+    near = [i for a, b, kind in links(found) if kind == 0 and max(found[a].known, found[b].known) >= 0 for i in (a, b)]
+    keys = {found[i].key for i in near} | {c.key for c in found if c.known >= 0}
+    return [c.key in keys for c in found]
+
+
 @dataclass(frozen=True)
 class Field:
     """Weights of the shapes (shape x kind) and of the two link types (2 x kind x kind)."""
@@ -162,7 +180,7 @@ class Field:
     def marginals(self, shapes: np.ndarray, known: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Loopy sum-product messages over all candidates of many texts at once."""
         own = shapes @ self.shapes
-        own = np.where(known[:, None] >= 0, np.where(np.arange(NONE + 1) == known[:, None], 0.0, -30.0), own)
+        own = np.where(known[:, None] >= 0, np.where(np.arange(NONE + 1) == known[:, None], 0.0, -1e9), own)
         own -= own.max(1, keepdims=True)
         if not len(edges):
             return np.exp(own) / np.exp(own).sum(1, keepdims=True)
@@ -255,8 +273,9 @@ def personal_data(documents: DataFrame, field: Field) -> DataFrame:
                     np.array([c.known for _, c in nodes]),
                     np.array(edges, dtype=np.int64).reshape(-1, 3),
                 )
-                for (i, c), label, score in zip(nodes, p.argmax(1).tolist(), p.max(1).tolist()):
-                    if c.known < 0 and label != NONE and score >= ADD_SCORE:
+                told = [s for i in open_texts for s in supported(found[i])]
+                for (i, c), s, label, score in zip(nodes, told, p.argmax(1).tolist(), p.max(1).tolist()):
+                    if s and c.known < 0 and label != NONE and score >= ADD_SCORE:
                         added[i].append((c.start, label, c.end))
             out = pd.DataFrame({"doc_id": batch["doc_id"]})
             for k, name in enumerate(counts):

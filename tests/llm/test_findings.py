@@ -90,3 +90,41 @@ def test_secrets_are_reported_and_masked(documents, odd_texts):
     assert [(r.doc_id, texts[r.doc_id][r.start : r.end]) for r in found] == [(100, made_up)]
     masked = {r.doc_id: r.text for r in table.withColumn("text", secrets.without_secrets(model)).collect()}
     assert masked == texts | odd_texts | {100: f'é config token = "{secrets.MASK}" and more'}
+
+
+def test_values_of_credential_names_are_judged_whatever_they_look_like():
+    # made up for the test
+    reported = {
+        'password = "hunter2!"': "hunter2!",
+        'db_password="Tr0ub4dor&3"': "Tr0ub4dor&3",
+        'token: "qwmzkdhfuvbxnplrtyaseioc"': "qwmzkdhfuvbxnplrtyaseioc",
+        "API_KEY=9f1c37e05ab2468d9f1c37e05ab2468d01234567": "9f1c37e05ab2468d9f1c37e05ab2468d01234567",
+    }
+    harmless = [
+        "password: str",
+        'password = os.environ["PW"]',
+        "token = get_token()",
+        'secret = ""',
+        "the secret: we never told anyone",
+        "sha256 = 9f1c37e05ab2468d9f1c37e05ab2468d",
+        "commit=9f1c37e05ab2468d9f1c37e05ab2468d01234567",
+    ]
+    texts, model = [*reported, *harmless], secrets.fit_secret_forest()
+    found = [(texts[i], texts[i][a:b]) for i, a, b, score in secrets._scored(model, texts, [None] * len(texts)) if score >= 0.5]
+    assert found == list(reported.items())
+
+
+def test_candidates_do_not_overlap():
+    rng = random.Random(6)
+    bits = ["token", "secret=", " = ", '"', "'", "a1" * 9, "=", "==", ":", " ", "b", "\n", "password: ", ").", "é"]
+    for _ in range(5000):
+        text = "".join(rng.choice(bits) for _ in range(rng.randint(1, 20)))
+        found = secrets.candidates(text)
+        assert all(a < b for a, b in found) and all(b <= c for (_, b), (c, _) in zip(found, found[1:]))
+
+
+def test_repeats_of_a_number_need_a_full_form_somewhere(documents, field):
+    often = " and ".join(["706-555-3138"] * 40)
+    texts = {1: "part 4471 2209 8813, again 4471 2209 8813", 2: f"{often}, in full +1 706 555 3138", 3: often}
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(documents(texts), field).collect()}
+    assert found[1] == found[3] == "" and found[2].count("phone") == 41
