@@ -222,9 +222,9 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     page = r"<urn:page:(-?\d+)>"
     own = F.col("payload").isNotNull()
     return read_archives(files).select(
-        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
         F.when(own, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(own, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",
-        F.when(~own, F.regexp_extract("refers_to", page, 1).cast("long")).alias("refers_to"),
+        F.when(~own, F.regexp_extract("refers_to", page, 1).try_cast("long")).alias("refers_to"),
     )

@@ -26,6 +26,8 @@ def test_archives_split_anywhere_give_every_record_once(spark):
             assert row.record_type == ("revisit" if i == 4 else "response") and row.refers_to == ("<urn:page:1>" if i == 4 else None)
             assert row.payload == (None if i == 4 else body)
     assert warc.archived_pages(pages.limit(0)).count() == 0
+    unnamed = spark.createDataFrame([(None, None, "x", "d", "p"), (1, None, "y", "d", "p")], PAGES)
+    assert {(r.page_id, r.payload_bytes) for r in warc.archived_pages(unnamed).collect()} == {(None, 1), (1, 1)}
 
 
 ARTICLE = (
