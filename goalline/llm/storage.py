@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from goalline.session import written
 
-from goalline.session import run_folder
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder under the checkpoint folder and read it back.
-
-    The copy cuts lineage and survives the loss of executors.
-    """
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["written"]

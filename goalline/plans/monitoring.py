@@ -12,6 +12,7 @@ from goalline.functions.columns import finite_or_null
 from goalline.operators import evaluation as ev
 from goalline.operators import monitoring as mon
 from goalline.plans.etl import clean_matches
+from goalline.session import checkpointed
 from goalline.sources.tables import Tables
 
 # First day after the landed history: predictions for it and later are upcoming.
@@ -25,8 +26,10 @@ TREE_MODEL = 104
 
 
 def settled_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled predictions, computed once for all the steps that read them."""
     t = Tables(spark, data_dir)
-    return mon.settle(t.prediction_log, clean_matches(t.result_rows, t.team_aliases), t.model_registry)
+    matches = checkpointed(clean_matches(t.result_rows, t.team_aliases))
+    return checkpointed(mon.settle(t.prediction_log, matches, t.model_registry))
 
 
 def settled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalline.operators import evaluation as ev
+from goalline.operators import monitoring as mon
 from goalline.plans import monitoring as mp
 from goalline.plans import monitoring_sql as ms
 from tests.conftest import assert_same, duck, sf_dir
@@ -82,3 +83,19 @@ def test_confusion_example(spark):
 def test_sweep_grid_is_exact_decimals():
     g = mp.SWEEP_GRID
     assert len(g) == 90 and g[0] == 0.05 and g[-1] == 0.94 and g[25] == 0.3
+
+
+def test_matches_and_predictions_are_joined_without_the_driver(spark):
+    """Small estimates must not make the planner send a table of matches or predictions through the driver."""
+    log = spark.createDataFrame(
+        [(1, "20240101_A_B", "A", "B"), (2, None, " a", "B "), (3, "unknown", "A", "b"), (4, None, "C", "D")],
+        "prediction_id bigint, fixture_id string, home_team string, away_team string",
+    ).withColumn("match_date", F.lit("2024-01-01").cast("date"))
+    matches = spark.createDataFrame(
+        [("X", "20240101_A_B", "A", "B", 1, 2)],
+        "league string, fixture_id string, home_team string, away_team string, home_goals int, away_goals int",
+    ).withColumn("date", F.lit("2024-01-01").cast("date"))
+    paired = mon.match_predictions(log, matches)
+    assert sorted(r.prediction_id for r in paired.collect()) == [1, 2, 3]
+    plan = paired._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
