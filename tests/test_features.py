@@ -95,3 +95,14 @@ def test_v2_has_78_features(spark):
     out = features.v2_table(spark, sf_dir("sf0.001"))
     assert out.count() > 0
     assert out.where(F.col("home_goals_scored_volatility_L5") < 0).count() == 0
+
+
+def test_tables_built_on_form_do_not_compute_it_again(spark):
+    """The rolling means are stored once; what is built on them only reads them."""
+    matches = spark.createDataFrame(
+        [("X", f"m{i}", "2024", dt.date(2024, 1, 1 + i), "AB"[i % 2], "BA"[i % 2], i % 3, 1) for i in range(6)],
+        "league string, fixture_id string, season string, date date, home_team string, away_team string, home_goals int, away_goals int",
+    )
+    table = fx.features_v1(matches)
+    assert table.count() == 5
+    assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
