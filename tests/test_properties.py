@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalline.functions.ranking import exact_quantiles, ordered_positions, real_bucket
+from goalline.operators import diagnostics as dg
 from goalline.operators import goal_models as gm
 from goalline.operators import models as md
 from goalline.operators import scoring as sc
+from goalline.operators.selection import earlier_rows
 from goalline.plans import jobs, modeling, monitoring
 from goalline.plans.features import all_matches
 from goalline.session import checkpointed
@@ -149,3 +151,18 @@ def test_published_v2_table_round_trips(spark):
 
     lazy = v2_table(spark, d).select(*published.columns)
     assert published.exceptAll(lazy).count() == 0 and lazy.exceptAll(published).count() == 0
+
+
+def test_statistics_of_features_are_joined_without_shuffling_their_values(spark):
+    """One row per feature is small however large the table is; the plan is only looked at."""
+    long = spark.range(10**9).select(F.concat(F.lit("f"), F.col("id") % 3).alias("feature"), F.col("id").cast("double").alias("value"))
+    plan = dg.standardize_long(dg.prepare(long))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_earlier_rows_are_the_first_share_in_time(spark):
+    rows = [("X", f"m{i}", dt.date(2024, 1, 1 + i // 3)) for i in range(10)]
+    df = spark.createDataFrame(rows, "league string, fixture_id string, date date")
+    flagged = {r.fixture_id: r.early for r in earlier_rows(df, 0.65, "early").collect()}
+    assert flagged == {f"m{i}": int(i < 6) for i in range(10)}
+    assert earlier_rows(df.limit(0), 0.65, "early").count() == 0
