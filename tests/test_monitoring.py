@@ -99,3 +99,10 @@ def test_matches_and_predictions_are_joined_without_the_driver(spark):
     assert sorted(r.prediction_id for r in paired.collect()) == [1, 2, 3]
     plan = paired._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_agreement_keeps_settled_rows_out_of_the_driver(spark):
+    rows = [("L", "f1", 1, 1), ("L", "f1", 2, 0), ("L", "f2", 1, 1), ("L", "f2", 2, 1)]
+    got = mon.model_agreement(spark.createDataFrame(rows, "league string, fixture_id string, model_id long, predicted int"))
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 2, 0.5)]
