@@ -106,3 +106,8 @@ def test_tables_built_on_form_do_not_compute_it_again(spark):
     table = fx.features_v1(matches)
     assert table.count() == 5
     assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_positions_move_the_matches_once(spark):
+    df = spark.createDataFrame([("L", 0, 9, 1)], "league string, gameweek int, home_points_L10 bigint, away_points_L10 bigint")
+    assert "Join" not in fx.form_positions(df)._jdf.queryExecution().sparkPlan().toString()
