@@ -110,6 +110,19 @@ def test_pairs_grow_with_the_texts(documents, monkeypatch):
     assert made[1] < 6 * made[0] and made[1] < 100 * 1600
 
 
+def test_all_similar_texts_of_different_groups_meet(documents):
+    common = prose(99, 60)
+    texts = {i: f"{common} {prose(i, 150)}" for i in range(20)}
+    texts |= {100 + i: edited(texts[i % 20], 0.004 * (i // 20), i) for i in range(80)}
+    table = documents(texts).select("doc_id", "text").mapInArrow(near_duplicates._shingled, "doc_id long, shingles binary")
+    apart = table.selectExpr("doc_id", "doc_id root")
+    met = {tuple(pair) for pair in near_duplicates._remaining_pairs(apart, table).collect()}
+    similar = {(a, b) for a in texts for b in texts if a < b and jaccard(texts[a], texts[b]) >= 0.8}
+    assert similar and similar <= met
+    # a common passage alone brings no texts together
+    assert all(a % 20 == b % 20 for a, b in met)
+
+
 def test_one_document_of_each_group_stays(documents, odd_texts):
     table = documents(odd_texts)
     kept = near_duplicates.without_near_duplicates(table)
