@@ -25,7 +25,8 @@ def training_features_stream(
 
     def rebuild(batch_id: int) -> None:
         leagues = spark.read.parquet(f"{deltas}/batch={batch_id}").select("league").distinct()
-        matches = upserted_matches(spark, deltas).join(leagues, "league", "left_semi")
+        # the few leagues go to the matches: a league's matches never meet in one task
+        matches = upserted_matches(spark, deltas).join(F.broadcast(leagues), "league", "left_semi")
         features_v1(matches).write.mode("overwrite").parquet(f"{out_root}/features/batch={batch_id}")
         leagues.write.mode("overwrite").parquet(f"{out_root}/published/batch={batch_id}")
 
@@ -38,4 +39,4 @@ def training_features(spark: SparkSession, out_root: str) -> DataFrame:
     current = published.groupBy("league").agg(F.max("batch").alias("batch"))
     features = spark.read.parquet(f"{out_root}/features")
     columns = [c for c in features.columns if c != "batch"]
-    return features.join(current, ["league", "batch"], "left_semi").select(columns)
+    return features.join(F.broadcast(current), ["league", "batch"], "left_semi").select(columns)
