@@ -111,3 +111,16 @@ def test_tables_built_on_form_do_not_compute_it_again(spark):
 def test_positions_move_the_matches_once(spark):
     df = spark.createDataFrame([("L", 0, 9, 1)], "league string, gameweek int, home_points_L10 bigint, away_points_L10 bigint")
     assert "Join" not in fx.form_positions(df)._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_v1_table_moves_the_matches_twice(spark, monkeypatch):
+    """Once to the teams, whose history holds the meetings too, and once back; also for a match of a team with itself."""
+    day = dt.date(2024, 1, 1)
+    games = [("A", "B", 3), ("B", "A", 0), ("A", "A", 5), ("A", "A", 1), ("A", "B", 1), ("A", "A", 0)]
+    rows = [(f"m{i}", "L", "2324", day + dt.timedelta(days=i), h, a, g, 1) for i, (h, a, g) in enumerate(games)]
+    stored = []
+    monkeypatch.setattr(fx, "checkpointed", lambda df: stored.append(df) or df)
+    got = {r.fixture_id: r.h2h_avg_goals for r in fx.features_v1(_matches(spark, rows)).collect()}
+    assert got == {"m1": 4.0, "m2": pytest.approx(16 / 6), "m3": 6.0, "m4": 2.5, "m5": 4.0}
+    assert len(stored) == 1
+    assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
