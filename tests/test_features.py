@@ -124,3 +124,15 @@ def test_v1_table_moves_the_matches_twice(spark, monkeypatch):
     assert got == {"m1": 4.0, "m2": pytest.approx(16 / 6), "m3": 6.0, "m4": 2.5, "m5": 4.0}
     assert len(stored) == 1
     assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
+
+
+def test_v2_table_stores_only_the_matches(spark, monkeypatch):
+    """Weeks, positions and rest come from rows that are together already; a scheduled match counts as rest, not as a week."""
+    start = dt.date(2024, 1, 1)
+    rows = [(f"m{i}", "L", "2324", start + dt.timedelta(days=10 * i), "A", "B", g, g) for i, g in enumerate([2, None, 1])]
+    cities = spark.createDataFrame([("A", "X"), ("B", "X")], "team string, city string")
+    stored = []
+    monkeypatch.setattr(fx, "checkpointed", lambda df: stored.append(df) or df)
+    got = fx.features_v2(_matches(spark, rows), cities).collect()
+    assert [(r.fixture_id, r.gameweek, r.home_days_rest, r.league_avg_goals_L5, r.is_derby) for r in got] == [("m2", 1, 10, 2.0, 1)]
+    assert len(stored) == 1
