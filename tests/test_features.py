@@ -136,3 +136,12 @@ def test_v2_table_stores_only_the_matches(spark, monkeypatch):
     got = fx.features_v2(_matches(spark, rows), cities).collect()
     assert [(r.fixture_id, r.gameweek, r.home_days_rest, r.league_avg_goals_L5, r.is_derby) for r in got] == [("m2", 1, 10, 2.0, 1)]
     assert len(stored) == 1
+
+
+def test_weekly_positions_store_no_points(spark, monkeypatch):
+    """Matches are stored before their teams' points are known, and travel only to their teams and to their week."""
+    stored = []
+    monkeypatch.setattr(features, "checkpointed", lambda df: stored.append(df) or df)
+    monkeypatch.setattr(fx, "checkpointed", lambda df: stored.append(df) or df)
+    features.positions(spark, sf_dir("sf0.001"))
+    assert [df.columns for df in stored] == [[*features.MATCH_HEAD, "home_goals", "away_goals"]]
