@@ -34,6 +34,15 @@ def test_replay_ignores_results_from_its_week_on(spark):
     assert before.count() > 100 and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
+def test_csv_exports_are_compressed(spark):
+    path = run_folder(spark, "csv-test")
+    sinks.write_table(spark.range(1000).selectExpr("id", "id / 7 share"), path, fmt="csv")
+    files = spark.read.format("binaryFile").load(path).select("path").collect()
+    assert files and all(f.path.endswith(".csv.gz") for f in files)
+    rows = spark.read.csv(path, header=True, schema="id long, share double")
+    assert rows.where("share = id / 7").count() == 1000
+
+
 def test_versions_of_several_runs_share_a_root(spark):
     root = run_folder(spark, "versions-test")
     for version in ("9", "10"):
