@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from goalline import session
 from goalline.operators import clean
 from goalline.operators import monitoring as mon
 from goalline.operators import scoring as sc
@@ -34,6 +35,13 @@ def test_replay_ignores_results_from_its_week_on(spark):
     assert before.count() > 100 and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
+def test_replay_computes_the_matches_once(spark, monkeypatch):
+    copies, written = [], session.written
+    monkeypatch.setattr(session, "written", lambda df, job: copies.append(df.columns) or written(df, job))
+    inputs = upcoming.replay_inputs(all_matches(spark, sf_dir("sf0.001")))
+    assert len(copies) == 1 and {"home_goals_scored_L5", "h2h_avg_goals"} <= set(inputs.columns)
+
+
 def test_csv_exports_are_compressed(spark):
     path = run_folder(spark, "csv-test")
     sinks.write_table(spark.range(1000).selectExpr("id", "id / 7 share"), path, fmt="csv")
