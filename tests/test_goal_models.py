@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from goalline import session
 from goalline.operators import goal_models as gm
 from goalline.plans import jobs, modeling, upcoming
 from goalline.session import checkpointed, run_folder
@@ -66,6 +67,13 @@ def test_any_estimator_is_validated_on_folds(spark, table, estimator):
     assert sorted(s[0] for s in seen) == [f.train_rows for f in folds] and all(s[2] == s[0] - 1 for s in seen)
 
 
+def test_features_are_written_once_for_all_folds(spark, table, monkeypatch):
+    copies, written = [], session.written
+    monkeypatch.setattr(session, "written", lambda df, job: copies.append(df.columns) or written(df, job))
+    assert modeling.validated_on_folds(table, gm.PlainPoisson(), k=2).count() == 2
+    assert sum("home_goals_scored_L5" in columns for columns in copies) == 1
+
+
 def test_ridge_strength_is_chosen_on_the_fitted_rows_alone(spark, table, monkeypatch):
     used = []
     monkeypatch.setattr(gm, "alpha_scores", lambda rows, features: used.append(rows.count()) or [(1e-4, -1.0), (1e-2, -0.5), (1e-1, -0.5)])
