@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from goalline import session
 from goalline.operators import goal_models as gm
+from goalline.operators import selection
 from goalline.plans import jobs, modeling, upcoming
 from goalline.session import checkpointed, run_folder
 from tests.conftest import sf_dir, spark
@@ -74,6 +75,17 @@ def test_features_are_written_once_for_all_folds(spark, table, monkeypatch):
     assert sum("home_goals_scored_L5" in columns for columns in copies) == 1
 
 
+def test_trees_are_fitted_on_the_first_rows_without_ordering_features(spark, table, monkeypatch):
+    ordered, positions = [], selection.ordered_positions
+    monkeypatch.setattr(selection, "ordered_positions", lambda df, *a: ordered.append(df.columns) or positions(df, *a))
+    monkeypatch.setattr(modeling, "v2_table", lambda *a: table)
+    scored = modeling.boosted(spark, "", trees=2)
+    n = table.count()
+    assert ordered == [["date", "league", "fixture_id"]] and scored.count() == n - n * 4 // 5
+    latest = table.orderBy("date", "league", "fixture_id").select("fixture_id").collect()[n * 4 // 5 :]
+    assert {r.fixture_id for r in scored.select("fixture_id").collect()} == {r.fixture_id for r in latest}
+
+
 def test_ridge_strength_is_chosen_on_the_fitted_rows_alone(spark, table, monkeypatch):
     used = []
     monkeypatch.setattr(gm, "alpha_scores", lambda rows, features: used.append(rows.count()) or [(1e-4, -1.0), (1e-2, -0.5), (1e-1, -0.5)])
